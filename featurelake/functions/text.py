@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
@@ -19,7 +20,7 @@ def nfc(text: Column) -> Column:
     return _nfc(text)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _double_text(values: pd.Series) -> pd.Series:
     return values.map(lambda v: repr(float(v)))
 
