@@ -19,7 +19,7 @@ from featurelake.operators.metrics import expected_states, group_volume, quality
 from featurelake.plans.refine import quarantine_rows, silver_rows, tagged_chapters
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
-from featurelake.sources.pages import landing_rows, landing_runs, scan_summary
+from featurelake.sources.pages import counted_pages, landing_rows, landing_runs, scan_summary
 
 GOLD_SCHEMA_DDL = (
     "chapter_id string, chapter_name string, city string, state string, lon_lat_ratio double, "
@@ -51,12 +51,14 @@ def ingest(lake: Lakehouse, pages: DataFrame, extra: dict[str, F.Column] | None
     """
     product = lake.product
     nonce = uuid.uuid4().hex
-    rows = lake.without_landed_scans(landing_rows(pages, nonce=nonce, with_scan_id=True)).checkpoint(eager=True)
-    runs = lake.without_landed_scans(landing_runs(pages, nonce))
+    counted = counted_pages(pages)
+    rows = lake.without_landed_scans(landing_rows(pages, nonce=nonce, with_scan_id=True, counted=counted))
+    rows = rows.checkpoint(eager=True)
+    runs = lake.without_landed_scans(landing_runs(pages, nonce, counted))
     batch = rows.select(*[c for c in rows.columns if c != "scan_id"], *[v.alias(k) for k, v in (extra or {}).items()])
     lake.land(runs, batch, product.bronze_table, product.partition_by)
     landed = lake.bronze().join(runs.select("run_id"), "run_id", "left_semi")
-    return IngestReport(landed=landed, per_scan=scan_summary(pages))
+    return IngestReport(landed=landed, per_scan=scan_summary(pages, counted))
 
 
 def refine(lake: Lakehouse, run: Run, bronze: DataFrame | None = None, skip_empty_quarantine: bool = False) -> RefineReport:

@@ -60,7 +60,11 @@ def parse_body(body: Column) -> Column:
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
-    """Classify every record: status, body shape, feature count and bad-page reason."""
+    """Classify every record: status, body shape, feature count and bad-page reason.
+
+    The body is parsed here, once, and then dropped; only the features array (needed to
+    land rows) and a hash of the body (to break ties between differing repeats) go on.
+    """
     b = parse_body(F.col("body"))
     is_object = F.coalesce(b.isNotNull() & b["_corrupt_record"].isNull(), F.lit(False))
     has_error = is_object & (
@@ -74,8 +78,8 @@ def _page_facts(pages: DataFrame) -> DataFrame:
         "request_offset",
         "page_size",
         "http_status",
-        "body",
         "fetched_at",
+        F.xxhash64("body").alias("body_hash"),
         F.when(ok & is_object, F.coalesce(F.size(b["features"]), F.lit(0))).alias("n_features"),
         F.when(~ok | F.col("http_status").isNull(), F.lit("http_status"))
         .when(~is_object, F.lit("bad_body"))
@@ -85,25 +89,35 @@ def _page_facts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _counted_records(pages: DataFrame) -> DataFrame:
+def _counted_records(facts: DataFrame) -> DataFrame:
     """One record per (scan_id, request_offset): the one fetched last.
 
     Repeated records of an offset that are equal count once; when they differ the later
     ``fetched_at`` counts.  Groups are single offsets, so they stay tiny whatever the skew.
     """
     w = Window.partitionBy("scan_id", "request_offset").orderBy(
-        F.col("fetched_at").desc(), F.col("http_status").desc(), F.col("body").desc()
+        F.col("fetched_at").desc(), F.col("http_status").desc(), F.col("body_hash").desc()
     )
-    return pages.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return facts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def scan_reads(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """Parsed, de-duplicated page records, materialised once in the checkpoint folder.
+
+    Every later step of a scan walk (gaps, stops, reads, landing) reads this one copy, so
+    the page bodies are parsed and shuffled a single time.
+    """
+    return _counted_records(_page_facts(pages)).checkpoint(eager=True)
+
+
+def scan_reads(pages: DataFrame, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The walk of every scan.
 
     Returns ``(read_pages, scans)``: the counted records a scan reads, with their facts and
     ``is_last``, and one row per scan with its end, failure reason and failing offset.
+    ``counted`` may pass an already materialised ``counted_pages(pages)``.
     """
-    facts = _page_facts(_counted_records(pages))
+    facts = counted if counted is not None else counted_pages(pages)
     step = F.col("page_size").cast("long")
     on_path = (F.col("request_offset") >= 0) & (step > 0) & (F.col("request_offset") % step == 0)
     path = facts.where(on_path).withColumn("k", (F.col("request_offset") / step).cast("long"))
@@ -111,7 +125,7 @@ def scan_reads(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     present = path.select("scan_id", "k")
     candidates = present.select("scan_id", (F.col("k") + 1).alias("k")).unionByName(
-        pages.select("scan_id").distinct().select("scan_id", F.lit(0).cast("long").alias("k"))
+        facts.select("scan_id").distinct().select("scan_id", F.lit(0).cast("long").alias("k"))
     )
     gaps = candidates.join(present, ["scan_id", "k"], "left_anti").groupBy("scan_id").agg(F.min("k").alias("gap_k"))
     stops = path.groupBy("scan_id").agg(
@@ -173,9 +187,10 @@ def scan_request_params(pages: DataFrame) -> DataFrame:
     )
 
 
-def scan_summary(pages: DataFrame) -> DataFrame:
+def scan_summary(pages: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Per scan: pages read and ignored, features, landing status and time span."""
-    read, scans = scan_reads(pages)
+    counted = counted if counted is not None else counted_pages(pages)
+    read, scans = scan_reads(pages, counted)
     per_read = read.groupBy("scan_id").agg(
         F.count("*").cast("int").alias("pages_read"),
         F.sum(F.coalesce(F.col("n_features"), F.lit(0))).cast("long").alias("features"),
@@ -183,7 +198,7 @@ def scan_summary(pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
     )
-    offsets = pages.select("scan_id", "request_offset").distinct()
+    offsets = counted.select("scan_id", "request_offset")
     base = scans.join(per_read, "scan_id", "left")
     ignored = (
         offsets.join(base.select("scan_id", "last_offset"), "scan_id")
@@ -232,20 +247,21 @@ def run_uuid(nonce: str, key: Column) -> Column:
     )
 
 
-def landing_runs(pages: DataFrame, nonce: str) -> DataFrame:
+def landing_runs(pages: DataFrame, nonce: str, counted: DataFrame | None = None) -> DataFrame:
     """``scan_id, run_id`` of every scan that lands, including scans with no features."""
-    _, scans = scan_reads(pages)
+    _, scans = scan_reads(pages, counted)
     return scans.where(F.col("reason").isNull()).select("scan_id", run_uuid(nonce, F.col("scan_id")).alias("run_id"))
 
 
-def landing_rows(pages: DataFrame, nonce: str | None = None, with_scan_id: bool = False) -> DataFrame:
+def landing_rows(pages: DataFrame, nonce: str | None = None, with_scan_id: bool = False,
+                 counted: DataFrame | None = None) -> DataFrame:
     """Bronze rows of every scan that lands: one per feature of the pages it reads.
 
     ``ingest_date`` is the latest ``fetched_at`` among the pages read and ``run_id`` is one
     fresh UUID per scan.  Failed scans contribute nothing.
     """
     nonce = nonce or uuid.uuid4().hex
-    read, scans = scan_reads(pages)
+    read, scans = scan_reads(pages, counted)
     good = scans.where(F.col("reason").isNull()).select("scan_id")
     read_ok = read.join(good, "scan_id", "left_semi")
     landed_at = read_ok.groupBy("scan_id").agg(F.max("fetched_at").alias("ingest_date"))
