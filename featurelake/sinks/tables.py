@@ -76,6 +76,14 @@ class Lakehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(table)
 
+    def refresh(self, table: str) -> None:
+        """Drop this session's cached file listing of a table after a write.
+
+        A write may run in another session (a streaming ``foreachBatch`` batch belongs to a
+        clone of the session), whose cache invalidation does not reach this one.
+        """
+        self.spark.catalog.refreshTable(table)
+
     # ---- declared tables ------------------------------------------------------------
     def declare_table(self, table: str, schema: StructType, comments: dict[str, str] | None = None,
                       partition_by: tuple[str, ...] = (), replace: bool = False) -> None:
@@ -106,6 +114,7 @@ class Lakehouse:
         if not self.exists(table):
             (df.write.format("parquet").partitionBy(*partition_by)
              .option("path", self._location(table, version=False)).saveAsTable(table))
+            self.refresh(table)
             return
         self.evolve_schema(table, df.schema)
         current = self.spark.table(table)
@@ -113,6 +122,7 @@ class Lakehouse:
             *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in current.schema.fields]
         )
         aligned.write.insertInto(table)
+        self.refresh(table)
 
     def evolve_schema(self, table: str, incoming: StructType) -> None:
         existing = {f.name: f.dataType for f in self.spark.table(table).schema.fields}
@@ -136,6 +146,7 @@ class Lakehouse:
             df.write.format("parquet").option("path", self._location(table, version=False)).saveAsTable(table)
         else:
             df.select(*self.spark.table(table).columns).write.insertInto(table)
+        self.refresh(table)
 
     def without_landed_scans(self, rows: DataFrame) -> DataFrame:
         """Drop rows of scans the ledger already records as landed."""
@@ -193,6 +204,7 @@ class Lakehouse:
         if self.exists(table):
             self.spark.sql(f"DROP TABLE {_quote(table)}")
         self.spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
+        self.refresh(table)
 
     def write_quarantine(self, df: DataFrame, table: str, skip_empty: bool = False) -> bool:
         """Replace the quarantine snapshot, also with no rows unless ``skip_empty``.
