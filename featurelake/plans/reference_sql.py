@@ -359,3 +359,60 @@ SELECT g.run_id, g.ingest_date, g.state_code, g.rows,
 FROM grid g
 """)
 
+
+# The later clock and second run of the repeated merge and refresh.
+RERUN_AT = "2027-01-02 00:00:00+00"
+SECOND_RUN_ID = "00000000-0000-4000-8000-000000000002"
+
+GOLD_MERGE_RERUN_SQL = GOLD_UPSERT_SQL.replace(RUN_AT, RERUN_AT)
+
+QUARANTINE_REFRESH_SQL = QUARANTINE_SNAPSHOT_SQL.replace(RUN_AT, RERUN_AT).replace(RUN_ID, SECOND_RUN_ID)
+
+# Leading and trailing white space: ASCII white space plus Unicode separators and NEL.
+_WS = r"[\s\v\x{85}\p{Z}]"
+
+CITY_SPELLING_VARIANTS_SQL = _with(f"""
+SELECT chapter_id, normalized, city, rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY chapter_id, normalized) AS n FROM (
+    SELECT chapter_id, city,
+           lower(regexp_replace(nfc_normalize(city), '^{_WS}+|{_WS}+$', '', 'g')) AS normalized,
+           count(*) AS rows
+    FROM flat WHERE chapter_id IS NOT NULL AND chapter_id <> '' AND city IS NOT NULL
+    GROUP BY chapter_id, city)) WHERE n > 1
+""")
+
+ATTRIBUTE_KEY_DRIFT_SQL = """
+WITH a AS (
+  SELECT ingest_date, CAST(raw_payload AS JSON) AS j FROM bronze_features
+  WHERE json_valid(raw_payload) AND json_type(raw_payload) = 'OBJECT'
+    AND json_type(raw_payload, '$.attributes') = 'OBJECT'
+), kv AS (
+  SELECT ingest_date, list_zip(json_keys(j, '$.attributes'), json_extract(j, '$.attributes.*')) AS z,
+         list_distinct(json_keys(j, '$.attributes')) AS names
+  FROM a
+), per_name AS (
+  SELECT ingest_date, z, unnest(names) AS attribute FROM kv
+)
+SELECT attribute, count(*) AS rows,
+       CAST(sum(CASE WHEN CAST(list_last(list_filter(z, lambda e: e[1] = attribute))[2] AS VARCHAR) = 'null'
+                     THEN 1 ELSE 0 END) AS BIGINT) AS null_rows,
+       min(ingest_date) AS first_seen, max(ingest_date) AS last_seen
+FROM per_name GROUP BY attribute
+"""
+
+GOLD_VALUE_CHANGES_SQL = _with("""
+, pairs AS (
+  SELECT t.chapter_id,
+         t.chapter_name AS t1, s.chapter_name AS s1, t.city AS t2, s.city AS s2,
+         t.state AS t3, s.state AS s3, t.lon_lat_ratio AS t4, s.lon_lat_ratio AS s4,
+         t.state_code AS t5, s.state_code AS s5, t.dq_warnings AS t6, s.dq_warnings AS s6,
+         t.dq_status AS t7, s.dq_status AS s7
+  FROM published_chapters t JOIN source s ON s.chapter_id = t.chapter_id)
+SELECT chapter_id, 'chapter_name' AS column_name, t1 AS old_value, s1 AS new_value FROM pairs WHERE t1 IS DISTINCT FROM s1
+UNION ALL SELECT chapter_id, 'city', t2, s2 FROM pairs WHERE t2 IS DISTINCT FROM s2
+UNION ALL SELECT chapter_id, 'state', t3, s3 FROM pairs WHERE t3 IS DISTINCT FROM s3
+UNION ALL SELECT chapter_id, 'lon_lat_ratio', CAST(t4 AS VARCHAR), CAST(s4 AS VARCHAR) FROM pairs WHERE t4 IS DISTINCT FROM s4
+UNION ALL SELECT chapter_id, 'state_code', t5, s5 FROM pairs WHERE t5 IS DISTINCT FROM s5
+UNION ALL SELECT chapter_id, 'dq_warnings', t6, s6 FROM pairs WHERE t6 IS DISTINCT FROM s6
+UNION ALL SELECT chapter_id, 'dq_status', t7, s7 FROM pairs WHERE t7 IS DISTINCT FROM s7
+""")

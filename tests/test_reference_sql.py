@@ -49,6 +49,11 @@ CASES = [
     (q.quarantine_snapshot, sql.QUARANTINE_SNAPSHOT_SQL),
     (q.layer_counts, sql.LAYER_COUNTS_SQL),
     (q.state_volume_by_run, sql.STATE_VOLUME_BY_RUN_SQL),
+    (q.gold_merge_rerun, sql.GOLD_MERGE_RERUN_SQL),
+    (q.quarantine_refresh, sql.QUARANTINE_REFRESH_SQL),
+    (q.city_spelling_variants, sql.CITY_SPELLING_VARIANTS_SQL),
+    (q.attribute_key_drift, sql.ATTRIBUTE_KEY_DRIFT_SQL),
+    (q.gold_value_changes, sql.GOLD_VALUE_CHANGES_SQL),
 ]
 
 
