@@ -9,7 +9,7 @@ come back as the quoted text ``"NaN"`` and are mapped to the double NaN here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,6 +37,17 @@ def parse_feature(payload: Column, schema: StructType) -> Column:
     return F.from_json(payload, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every filter pushed below it, so a filter
+    on fields of a parsed payload would parse it again for each use.  Producing the value
+    through a one-element ``explode`` (a ``Generate`` node) keeps it a single evaluation:
+    filters on the new column stay above the generator and read the one parsed struct.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed payload was a JSON object (a bare NaN number is tolerated)."""
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from featurelake.session import ship_package
+
 
 @F.pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
@@ -17,6 +19,7 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 def nfc(text: Column) -> Column:
     """Unicode NFC form, computed in Arrow batches; Spark has no built-in normaliser."""
+    ship_package()
     return _nfc(text)
 
 
@@ -30,4 +33,5 @@ def double_text(value: Column) -> Column:
 
     NaN is written ``nan`` and infinities ``inf`` / ``-inf``; NULL stays NULL.
     """
+    ship_package()
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(_double_text(value))

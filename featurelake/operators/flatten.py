@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.config import CHAPTERS, Product
-from featurelake.functions.json import coordinate, feature_schema, is_json_object, parse_feature
+from featurelake.functions.json import coordinate, feature_schema, is_json_object, parse_feature, with_parsed
 
 PARSED = "_parsed"
 
@@ -24,7 +24,7 @@ def flatten_features(df: DataFrame, product: Product = CHAPTERS, payload: str =
     obj = is_json_object(parsed)
     new_cols = [F.when(obj, parsed["attributes"][src]).alias(out) for out, src in product.attributes]
     new_cols += [F.when(obj, coordinate(parsed["geometry"][src])).alias(out) for out, src in product.coordinates]
-    out = df.withColumn(PARSED, parse_feature(F.col(payload), schema)).select(
+    out = with_parsed(df, parse_feature(F.col(payload), schema), PARSED).select(
         *[F.col(c) for c in df.columns], *new_cols, *([obj.alias(object_flag)] if object_flag else [])
     )
     return out

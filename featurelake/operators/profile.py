@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from featurelake.functions.json import CORRUPT, is_json_object, payload_kind
+from featurelake.functions.json import CORRUPT, is_json_object, payload_kind, with_parsed
 from featurelake.functions.text import nfc
 from featurelake.operators.quality import rule_coordinates
 
@@ -151,7 +151,7 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
         ),
     )
     rows = (
-        bronze.select("ingest_date", parsed.alias("_p"))
+        with_parsed(bronze.select("ingest_date", "raw_payload"), parsed, "_p")
         .where(is_json_object(F.col("_p")) & F.col("_p.attributes").isNotNull())
         .select("ingest_date", F.explode(last_null).alias("a"))
     )
@@ -166,11 +166,9 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
 def parse_failures(bronze: DataFrame, schema: StructType) -> DataFrame:
     """Rows whose payload is not a JSON object, with the kind of failure."""
     parsed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": CORRUPT})
-    kind = payload_kind(F.col("raw_payload"), parsed)
-    return (
-        bronze.select("run_id", "ingest_date", "raw_payload", kind.alias("kind"))
-        .where(F.col("kind") != "object")
-    )
+    rows = with_parsed(bronze.select("run_id", "ingest_date", "raw_payload"), parsed, "_p")
+    kind = payload_kind(F.col("raw_payload"), F.col("_p"))
+    return rows.select("run_id", "ingest_date", "raw_payload", kind.alias("kind")).where(F.col("kind") != "object")
 
 
 def exact_duplicates(bronze: DataFrame, columns: list[str]) -> DataFrame:

@@ -18,3 +18,36 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "featu
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers, once per SparkContext.
+
+    Pandas UDFs and the paged data source run package code on the executors; when the
+    package is not installed there, it is zipped on the driver and distributed with
+    ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="featurelake-pyfiles-")
+    archive = os.path.join(folder, "featurelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

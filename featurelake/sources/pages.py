@@ -222,10 +222,13 @@ def scan_summary(pages: DataFrame, counted: DataFrame | None = None) -> DataFram
 
 def page_features(pages: DataFrame) -> DataFrame:
     """One JSON text per feature of every HTTP-200 JSON page, read or not."""
+    from featurelake.functions.json import with_parsed
+
     distinct = pages.where(F.col("http_status") == 200).dropDuplicates(["scan_id", "request_offset", "body"])
-    b = parse_body(F.col("body"))
+    parsed = with_parsed(distinct.select("scan_id", "request_offset", "body"), parse_body(F.col("body")), "_b")
+    b = F.col("_b")
     is_object = b.isNotNull() & b["_corrupt_record"].isNull()
-    return distinct.where(is_object).select(
+    return parsed.where(is_object).select(
         "scan_id", "request_offset", F.posexplode(b["features"]).alias("position", "feature")
     )
 
