@@ -141,3 +141,51 @@ def seed_gold(lake: Lakehouse, gold: DataFrame) -> None:
 
 def empty_bronze(lake: Lakehouse) -> DataFrame:
     return lake.spark.createDataFrame([], BRONZE_SCHEMA)
+
+
+# Column comments of the declared silver table.
+SILVER_COMMENTS = {
+    "raw_payload": "Raw JSON payload",
+    "source_url": "URL of the source",
+    "run_id": "Unique identifier of the landing run",
+    "ingest_date": "Time of the landing run",
+    "source_name": "Name of the source, when the envelope carries it",
+    "chapter_id": "Stable business key of the chapter",
+    "chapter_name": "Name of the chapter",
+    "city": "City where the chapter is located",
+    "state": "State as received",
+    "source_object_id": "Identifier of the source object",
+    "longitude": "Longitude coordinate value",
+    "latitude": "Latitude coordinate value",
+    "lastloaddate": "Time of the last load into silver",
+    "ingest_run_id": "Unique identifier of the refine run",
+    "state_code": "Two-letter code of the state",
+    "dq_fail": "Failure reasons, empty if none",
+    "dq_warnings": "Warning reasons, empty if none",
+    "dq_status": "Overall quality status of the record",
+}
+
+
+def declare_tables(lake: Lakehouse, replace: bool = False) -> None:
+    """Create the layer schemas and the typed, empty silver and gold tables.
+
+    Existing tables are left alone unless ``replace`` is set, so running this again never
+    empties a published table by accident.
+    """
+    from pyspark.sql.types import StructType
+
+    from featurelake.plans.refine import SILVER_COLUMNS
+
+    product = lake.product
+    silver_types = dict(
+        [(f.name, f.dataType) for f in BRONZE_SCHEMA.fields]
+        + [(c, "string") for c in ("chapter_id", "chapter_name", "city", "state", "source_object_id", "ingest_run_id",
+                                   "state_code", "dq_fail", "dq_warnings", "dq_status")]
+        + [("longitude", "double"), ("latitude", "double"), ("lastloaddate", "timestamp")]
+    )
+    silver = StructType.fromDDL(", ".join(
+        f"{c} {t if isinstance(t, str) else t.simpleString()}" for c, t in ((c, silver_types[c]) for c in SILVER_COLUMNS)
+    ))
+    lake.declare_table(product.silver_table, silver, SILVER_COMMENTS, replace=replace)
+    lake.declare_table(product.gold_table, StructType.fromDDL(GOLD_SCHEMA_DDL), replace=replace)
+    lake.declare_table(product.bronze_table, BRONZE_SCHEMA, partition_by=product.partition_by, replace=replace)
