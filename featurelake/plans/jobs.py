@@ -130,7 +130,9 @@ def run_pipeline(lake: Lakehouse, pages: DataFrame, run: Run) -> PipelineReport:
 
 def seed_history(lake: Lakehouse, bronze: DataFrame) -> None:
     """Load an existing bronze history into the lakehouse's bronze table."""
-    rows = bronze.select(*BRONZE_COLUMNS).sortWithinPartitions(*lake.product.partition_by)
+    # Rebalance groups rows by partition value so each partition folder gets few files,
+    # while adaptive execution splits a partition value that holds a large share of rows.
+    rows = bronze.select(*BRONZE_COLUMNS).hint("rebalance", *lake.product.partition_by)
     lake.append_history(rows, lake.product.bronze_table, lake.product.partition_by)
 
 

@@ -21,10 +21,22 @@ BRONZE_SCHEMA = StructType(LANDED_SCHEMA.fields + [StructField("source_name", St
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over all cores before the per-row parsing.
+
+    A scan gives one task per file split; a table held in a few files with one row group each
+    would parse every payload in a handful of tasks.  When the scan yields fewer partitions
+    than the session's default parallelism, rows are dealt round-robin to that many; a
+    large, normally laid-out table already has more splits than cores and is left alone.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_bronze(spark: SparkSession, path: str, schema: StructType = BRONZE_SCHEMA) -> DataFrame:
     """Read a bronze history (a file or a partitioned folder) with the declared envelope.
 
     The schema is supplied, never inferred, so an empty history still yields typed columns and
     files written before a column existed read it as NULL.
     """
-    return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
+    return spread(spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields]))

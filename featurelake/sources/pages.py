@@ -52,7 +52,9 @@ _BODY_SCHEMA = StructType(
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Recorded page responses with their declared schema."""
-    return spark.read.schema(PAGES_SCHEMA).parquet(path)
+    from featurelake.sources.bronze import spread
+
+    return spread(spark.read.schema(PAGES_SCHEMA).parquet(path))
 
 
 def parse_body(body: Column) -> Column:

@@ -16,7 +16,9 @@ def plan(df) -> str:
 
 def test_tagged_rows_take_one_shuffle_with_partial_limit(spark, data_root):
     p = plan(q.publishable_chapters(spark, os.path.join(data_root, "sf0.01")))
-    assert p.count("Exchange") == 1
+    # One shuffle on the key; a round-robin spread of an under-split input may precede it.
+    assert p.count("Exchange hashpartitioning") == 1
+    assert p.count("Exchange") - p.count("Exchange RoundRobinPartitioning") == 1
     assert "WindowGroupLimit" in p and "Partial" in p
     assert p.index("Partial") > p.index("Exchange")  # the partial limit sits below the shuffle
     assert "EvalPython" not in p
