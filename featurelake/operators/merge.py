@@ -100,25 +100,37 @@ def upsert_change_counts(target: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(c: str, dtype: str) -> Column:
-    return double_text(F.col(c)) if dtype == "double" else F.col(c).cast("string")
-
-
 def value_changes(target: DataFrame, source: DataFrame, key: str = "chapter_id", columns: list[str] = COMPARED_COLUMNS) -> DataFrame:
     """For matched keys, one row per compared column whose value the merge changes.
 
     NULL equals NULL; doubles compare exactly and are shown as their shortest decimal text.
+    Text columns are compared and shown in the JVM; the Python text form of a double is
+    computed only for the exploded rows of a changed double column.
     """
     t = target.select(key, *[F.col(c).alias(f"t_{c}") for c in columns])
     s = source.select(key, *[F.col(c).alias(f"s_{c}") for c in columns])
     j = t.join(s, key)
     types = dict(target.dtypes)
-    entries = [
-        F.when(
+
+    def entry(c: str) -> Column:
+        is_double = types[c] == "double"
+        return F.when(
             ~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}")),
-            F.struct(F.lit(c).alias("column_name"), _as_text(f"t_{c}", types[c]).alias("old_value"), _as_text(f"s_{c}", types[c]).alias("new_value")),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.lit(None).cast("string") if is_double else F.col(f"t_{c}").cast("string")).alias("old_text"),
+                (F.lit(None).cast("string") if is_double else F.col(f"s_{c}").cast("string")).alias("new_text"),
+                (F.col(f"t_{c}") if is_double else F.lit(None)).cast("double").alias("old_double"),
+                (F.col(f"s_{c}") if is_double else F.lit(None)).cast("double").alias("new_double"),
+                F.lit(is_double).alias("is_double"),
+            ),
         )
-        for c in columns
-    ]
-    changes = j.select(key, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_c"))
-    return changes.select(key, "_c.column_name", "_c.old_value", "_c.new_value")
+
+    changes = j.select(key, F.explode(F.filter(F.array(*[entry(c) for c in columns]), lambda e: e.isNotNull())).alias("_c"))
+    is_double = F.col("_c.is_double")
+    return changes.select(
+        key,
+        "_c.column_name",
+        F.when(is_double, double_text(F.col("_c.old_double"))).otherwise(F.col("_c.old_text")).alias("old_value"),
+        F.when(is_double, double_text(F.col("_c.new_double"))).otherwise(F.col("_c.new_text")).alias("new_value"),
+    )

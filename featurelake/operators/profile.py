@@ -176,14 +176,23 @@ def exact_duplicates(bronze: DataFrame, columns: list[str]) -> DataFrame:
     return bronze.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
+def payload_digest(c: str = "raw_payload") -> Column:
+    """SHA-256 of a payload: 32 bytes stand in for the text wherever only equality matters.
+
+    Distinct counts and set comparisons then shuffle digests instead of whole payloads; a
+    collision among 256-bit digests is not a practical concern at any data size.
+    """
+    return F.sha2(F.col(c), 256)
+
+
 def duplicate_landings(bronze: DataFrame) -> DataFrame:
     """Pairs of runs whose sets of distinct payloads are equal and non-empty.
 
     Runs are first matched on a set fingerprint (size and two independent hash sums, each an
-    equi-join key); every candidate pair is then confirmed exactly by joining the two sets on
-    the payload, so a hash collision can never produce a false pair.
+    equi-join key); every candidate pair is then confirmed by joining the two sets on the
+    payload digest, so a fingerprint collision can never produce a false pair.
     """
-    sets = bronze.select("run_id", "raw_payload").distinct()
+    sets = bronze.select("run_id", payload_digest().alias("raw_payload")).distinct()
     h1 = F.xxhash64("raw_payload").cast("decimal(38,0)")
     h2 = F.hash("raw_payload").cast("decimal(38,0)")
     prints = sets.groupBy("run_id").agg(
@@ -223,7 +232,7 @@ def run_inventory(coded_rows: DataFrame, parsed_ok: Column) -> DataFrame:
         F.min("ingest_date").alias("ingest_date"),
         F.min("source_url").alias("source_url"),
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("raw_payload").alias("distinct_payloads"),
+        F.countDistinct(payload_digest()).alias("distinct_payloads"),
         F.coalesce(F.sum(F.when(~parsed_ok, 1).otherwise(0)), F.lit(0)).cast("long").alias("unparsed"),
         F.coalesce(F.sum(F.when(scoped, 1).otherwise(0)), F.lit(0)).cast("long").alias("in_scope"),
         F.countDistinct(F.when(scoped, F.col("chapter_id"))).alias("distinct_chapters"),
