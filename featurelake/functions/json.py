@@ -1,10 +1,12 @@
 """JSON expressions for raw feature payloads.
 
 A payload is parsed once with ``from_json`` into a struct whose leaves are all strings, so a
-JSON number keeps its decimal text and a JSON null becomes NULL.  A corrupt-record column
-marks text that is not a JSON object (truncated text, ``null``, arrays, scalars); an empty
-string parses to NULL as a whole.  Jackson's lenient mode accepts bare ``NaN`` tokens, which
-come back as the quoted text ``"NaN"`` and are mapped to the double NaN here.
+JSON number keeps its decimal text and a JSON null becomes NULL.  Text that is not a JSON
+object (truncated text, ``null``, arrays, scalars, '') gives NULL in every field, while a
+valid object keeps the fields that do convert.  Whether a payload is a JSON object at all is
+a separate, cheaper probe (a schema holding only the corrupt-record column), used only by
+the reports that need the distinction.  Jackson's lenient mode accepts bare ``NaN`` tokens,
+which come back as the quoted text ``"NaN"`` and are mapped to the double NaN here.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ def feature_schema(attributes, coordinates) -> StructType:
     geo_names = list(dict.fromkeys(src for _, src in coordinates))
     return StructType(
         [
-            StructField(CORRUPT, StringType()),
             StructField("attributes", StructType([StructField(n, StringType()) for n in attr_names])),
             StructField("geometry", StructType([StructField(n, StringType()) for n in geo_names])),
         ]
@@ -34,7 +35,18 @@ def feature_schema(attributes, coordinates) -> StructType:
 
 def parse_feature(payload: Column, schema: StructType) -> Column:
     """One parse of the payload; fields are read from the returned struct."""
-    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(payload, schema, {"mode": "PERMISSIVE"})
+
+
+OBJECT_PROBE = StructType([StructField(CORRUPT, StringType())])
+
+
+def object_probe(payload: Column) -> Column:
+    """A parse that only records whether the payload is a JSON object (see ``is_json_object``).
+
+    With no fields to convert, no field-level mismatch can mark a valid object as corrupt.
+    """
+    return F.from_json(payload, OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -49,7 +61,7 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when the parsed payload was a JSON object (a bare NaN number is tolerated)."""
+    """True when a parse with a corrupt-record column saw a JSON object (bare NaN allowed)."""
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
@@ -61,10 +73,10 @@ def coordinate(text: Column) -> Column:
     return expr
 
 
-def payload_kind(payload: Column, parsed: Column) -> Column:
+def payload_kind(payload: Column, probe: Column) -> Column:
     """'object', 'empty' for '', 'not_object' for other valid JSON, else 'malformed'."""
     return (
-        F.when(is_json_object(parsed), F.lit("object"))
+        F.when(is_json_object(probe), F.lit("object"))
         .when(payload == "", F.lit("empty"))
         .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))

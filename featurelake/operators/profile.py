@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from featurelake.functions.json import CORRUPT, is_json_object, payload_kind, with_parsed
+from featurelake.functions.json import CORRUPT, is_json_object, object_probe, payload_kind, with_parsed
 from featurelake.functions.text import nfc
 from featurelake.operators.quality import rule_coordinates
 
@@ -163,10 +163,9 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
-def parse_failures(bronze: DataFrame, schema: StructType) -> DataFrame:
+def parse_failures(bronze: DataFrame) -> DataFrame:
     """Rows whose payload is not a JSON object, with the kind of failure."""
-    parsed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": CORRUPT})
-    rows = with_parsed(bronze.select("run_id", "ingest_date", "raw_payload"), parsed, "_p")
+    rows = with_parsed(bronze.select("run_id", "ingest_date", "raw_payload"), object_probe(F.col("raw_payload")), "_p")
     kind = payload_kind(F.col("raw_payload"), F.col("_p"))
     return rows.select("run_id", "ingest_date", "raw_payload", kind.alias("kind")).where(F.col("kind") != "object")
 
@@ -185,12 +184,33 @@ def payload_digest(c: str = "raw_payload") -> Column:
     return F.sha2(F.col(c), 256)
 
 
+def _before(a: str, b: str) -> Column:
+    """Run ``a`` lands before run ``b``: smaller (ingest_date, run_id)."""
+    return (F.col(f"{a}_ingest_date") < F.col(f"{b}_ingest_date")) | (
+        (F.col(f"{a}_ingest_date") == F.col(f"{b}_ingest_date")) & (F.col(f"{a}_run_id") < F.col(f"{b}_run_id"))
+    )
+
+
+def _side(runs: DataFrame, prefix: str) -> DataFrame:
+    return runs.select(*[F.col(c).alias(f"{prefix}_{c}") for c in runs.columns])
+
+
+def _shared(pairs: DataFrame, sets: DataFrame, left: str, right: str) -> DataFrame:
+    """Payloads the two runs of each pair have in common."""
+    one = pairs.select(left, right).join(sets.withColumnRenamed("run_id", left), left)
+    both = one.join(sets.withColumnRenamed("run_id", right), [right, "raw_payload"])
+    return both.groupBy(left, right).agg(F.count(F.lit(1)).alias("shared"))
+
+
 def duplicate_landings(bronze: DataFrame) -> DataFrame:
     """Pairs of runs whose sets of distinct payloads are equal and non-empty.
 
-    Runs are first matched on a set fingerprint (size and two independent hash sums, each an
-    equi-join key); every candidate pair is then confirmed by joining the two sets on the
-    payload digest, so a fingerprint collision can never produce a false pair.
+    Runs are grouped by a set fingerprint (size and two independent hash sums, equi-join
+    keys).  Each run is then checked once against its group's representative by joining the
+    two sets on the payload digest, which costs the size of the run's set: the check stays
+    linear however many runs repeat one landing.  Pairs are generated only within verified
+    groups, and that many pairs is the output itself.  Runs whose fingerprint collides with
+    a different set fall back to a pairwise check among themselves.
     """
     sets = bronze.select("run_id", payload_digest().alias("raw_payload")).distinct()
     h1 = F.xxhash64("raw_payload").cast("decimal(38,0)")
@@ -199,30 +219,38 @@ def duplicate_landings(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payloads"), F.sum(h1).alias("fp1"), F.sum(h2).alias("fp2")
     )
     first_date = bronze.groupBy("run_id").agg(F.min("ingest_date").alias("ingest_date"))
+    fingerprint = ["payloads", "fp1", "fp2"]
     runs = prints.join(first_date, "run_id")
-    a = runs.select(*[F.col(c).alias(f"a_{c}") for c in runs.columns])
-    b = runs.select(*[F.col(c).alias(f"b_{c}") for c in runs.columns])
-    before = (F.col("a_ingest_date") < F.col("b_ingest_date")) | (
-        (F.col("a_ingest_date") == F.col("b_ingest_date")) & (F.col("a_run_id") < F.col("b_run_id"))
+    reps = runs.groupBy(*fingerprint).agg(F.min("run_id").alias("rep"))
+    members = runs.join(reps, fingerprint)
+    shared = _shared(members.withColumnRenamed("run_id", "member"), sets, "member", "rep")
+    checked = members.join(shared.withColumnRenamed("member", "run_id"), ["run_id", "rep"], "left")
+    checked = checked.checkpoint(eager=True)
+    verified = checked.where(F.col("shared") == F.col("payloads")).drop("shared")
+    stragglers = checked.where(F.col("shared").isNull() | (F.col("shared") != F.col("payloads"))).drop("shared", "rep")
+
+    a, b = _side(verified, "a"), _side(verified, "b")
+    same_class = a.join(b, F.col("a_rep") == F.col("b_rep")).where(_before("a", "b") & (F.col("a_payloads") > 0))
+
+    sa, sb = _side(stragglers, "a"), _side(stragglers, "b")
+    maybe = sa.join(sb, [F.col(f"a_{c}") == F.col(f"b_{c}") for c in fingerprint]).where(
+        _before("a", "b") & (F.col("a_payloads") > 0)
     )
-    candidates = a.join(
-        b,
-        (F.col("a_payloads") == F.col("b_payloads")) & (F.col("a_fp1") == F.col("b_fp1")) & (F.col("a_fp2") == F.col("b_fp2")),
-    ).where(before & (F.col("a_payloads") > 0))
-    pairs = candidates.select(
+    confirmed = maybe.join(
+        _shared(maybe.select(F.col("a_run_id").alias("l"), F.col("b_run_id").alias("r")), sets, "l", "r")
+        .withColumnRenamed("l", "a_run_id")
+        .withColumnRenamed("r", "b_run_id"),
+        ["a_run_id", "b_run_id"],
+    ).where(F.col("shared") == F.col("a_payloads"))
+
+    cols = [
         F.col("a_run_id").alias("first_run"),
         F.col("b_run_id").alias("second_run"),
         F.col("a_ingest_date").alias("first_ingest_date"),
         F.col("b_ingest_date").alias("second_ingest_date"),
         F.col("a_payloads").alias("payloads"),
-    )
-    left = pairs.select("first_run", "second_run").join(sets.withColumnRenamed("run_id", "first_run"), "first_run")
-    shared = left.join(
-        sets.withColumnRenamed("run_id", "second_run"), ["second_run", "raw_payload"]
-    ).groupBy("first_run", "second_run").agg(F.count(F.lit(1)).alias("shared"))
-    return pairs.join(shared, ["first_run", "second_run"]).where(F.col("shared") == F.col("payloads")).select(
-        "first_run", "second_run", "first_ingest_date", "second_ingest_date", "payloads"
-    )
+    ]
+    return same_class.select(*cols).unionByName(confirmed.select(*cols))
 
 
 def run_inventory(coded_rows: DataFrame, parsed_ok: Column) -> DataFrame:

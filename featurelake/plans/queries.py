@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.config import CHAPTERS, Run
+from featurelake.config import Run
 from featurelake.operators import merge, metrics, profile
 from featurelake.plans import jobs, refine
 from featurelake.plans.replay import replay_by_date
@@ -65,10 +65,7 @@ def duplicate_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def payload_parse_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from featurelake.functions.json import feature_schema
-
-    schema = feature_schema(CHAPTERS.attributes, CHAPTERS.coordinates)
-    return profile.parse_failures(_bronze(spark, sf_dir), schema)
+    return profile.parse_failures(_bronze(spark, sf_dir))
 
 
 def attribute_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

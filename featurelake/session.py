@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "featurelake") -> SparkSession:
-    """A local session for development and tests: UTC clock, adaptive execution, no UI."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "featurelake",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A local session for development and tests: UTC clock, adaptive execution, no UI.
+
+    In local mode the driver JVM runs every task, so its heap is the executors' memory.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -136,3 +136,9 @@ def test_unknown_state_warning_fires_without_scope(spark):
 
     flat = refine.flattened(bronze(spark, [feature(State=None)]))
     assert apply_rules(flat).collect()[0].dq_warnings == "MISSING_OR_UNKNOWN_STATE"
+
+
+def test_object_with_non_object_attributes_keeps_its_geometry(spark):
+    # A made-up payload whose attributes member is an array.
+    flat = refine.flattened(bronze(spark, ['{"attributes": [1], "geometry": {"x": 1, "y": 2}}']), object_flag="obj").collect()[0]
+    assert flat.chapter_id is None and (flat.longitude, flat.latitude) == (1.0, 2.0) and flat.obj
