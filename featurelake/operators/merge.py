@@ -134,3 +134,25 @@ def value_changes(target: DataFrame, source: DataFrame, key: str = "chapter_id",
         F.when(is_double, double_text(F.col("_c.old_double"))).otherwise(F.col("_c.old_text")).alias("old_value"),
         F.when(is_double, double_text(F.col("_c.new_double"))).otherwise(F.col("_c.new_text")).alias("new_value"),
     )
+
+
+def change_feed(target: DataFrame, source: DataFrame, key: str = "chapter_id", columns: list[str] = COMPARED_COLUMNS) -> DataFrame:
+    """What a merge changes, one row per updated or inserted key, for consumers of the view.
+
+    ``changed`` lists the compared columns whose value differs (NULL equal to NULL), in
+    column order; every column for an inserted key; empty when a match only gets a new load
+    time.  Keys the merge keeps are absent.
+    """
+    t = target.select(key, F.lit(True).alias("_t"), *[F.col(c).alias(f"t_{c}") for c in columns])
+    s = source.select(key, F.lit(True).alias("_s"), *[F.col(c).alias(f"s_{c}") for c in columns])
+    j = t.join(s, key, "right")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in columns]),
+        lambda x: x.isNotNull(),
+    )
+    matched = F.col("_t").isNotNull()
+    return j.select(
+        key,
+        F.when(matched, F.lit("updated")).otherwise(F.lit("inserted")).alias("action"),
+        F.when(matched, differing).otherwise(F.array(*[F.lit(c) for c in columns])).alias("changed"),
+    )

@@ -205,6 +205,11 @@ def gold_value_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge.value_changes(_published(spark, sf_dir), _source(spark, sf_dir))
 
 
+def publish_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per key the merge updates or inserts: the action and the published columns it changes."""
+    return merge.change_feed(_published(spark, sf_dir), _source(spark, sf_dir))
+
+
 def stale_gold_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.stale_gold_rows(_published(spark, sf_dir), refine.tagged_chapters(_bronze(spark, sf_dir)))
 

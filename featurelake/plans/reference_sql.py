@@ -416,3 +416,20 @@ UNION ALL SELECT chapter_id, 'state_code', t5, s5 FROM pairs WHERE t5 IS DISTINC
 UNION ALL SELECT chapter_id, 'dq_warnings', t6, s6 FROM pairs WHERE t6 IS DISTINCT FROM s6
 UNION ALL SELECT chapter_id, 'dq_status', t7, s7 FROM pairs WHERE t7 IS DISTINCT FROM s7
 """)
+
+PUBLISH_CHANGE_FEED_SQL = _with("""
+SELECT s.chapter_id,
+       CASE WHEN t.chapter_id IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+       CASE WHEN t.chapter_id IS NULL
+            THEN ['chapter_name', 'city', 'state', 'lon_lat_ratio', 'state_code', 'dq_warnings', 'dq_status']
+            ELSE list_filter([
+              CASE WHEN t.chapter_name IS DISTINCT FROM s.chapter_name THEN 'chapter_name' END,
+              CASE WHEN t.city IS DISTINCT FROM s.city THEN 'city' END,
+              CASE WHEN t.state IS DISTINCT FROM s.state THEN 'state' END,
+              CASE WHEN t.lon_lat_ratio IS DISTINCT FROM s.lon_lat_ratio THEN 'lon_lat_ratio' END,
+              CASE WHEN t.state_code IS DISTINCT FROM s.state_code THEN 'state_code' END,
+              CASE WHEN t.dq_warnings IS DISTINCT FROM s.dq_warnings THEN 'dq_warnings' END,
+              CASE WHEN t.dq_status IS DISTINCT FROM s.dq_status THEN 'dq_status' END], lambda x: x IS NOT NULL)
+       END AS changed
+FROM source s LEFT JOIN published_chapters t ON t.chapter_id = s.chapter_id
+""")

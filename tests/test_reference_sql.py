@@ -54,6 +54,7 @@ CASES = [
     (q.city_spelling_variants, sql.CITY_SPELLING_VARIANTS_SQL),
     (q.attribute_key_drift, sql.ATTRIBUTE_KEY_DRIFT_SQL),
     (q.gold_value_changes, sql.GOLD_VALUE_CHANGES_SQL),
+    (q.publish_change_feed, sql.PUBLISH_CHANGE_FEED_SQL),
 ]
 
 
