@@ -16,6 +16,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from featurelake.functions.json import CORRUPT, is_json_object, object_probe, payload_kind, with_parsed
 from featurelake.functions.text import nfc
 from featurelake.operators.quality import rule_coordinates
+from featurelake.sinks.tables import materialize
 
 VERSION_COLUMNS = ["chapter_id", "chapter_name", "city", "state_code", "longitude", "latitude"]
 CHANGE_COLUMNS = ["chapter_name", "city", "state_code", "longitude", "latitude"]
@@ -225,7 +226,7 @@ def duplicate_landings(bronze: DataFrame) -> DataFrame:
     members = runs.join(reps, fingerprint)
     shared = _shared(members.withColumnRenamed("run_id", "member"), sets, "member", "rep")
     checked = members.join(shared.withColumnRenamed("member", "run_id"), ["run_id", "rep"], "left")
-    checked = checked.checkpoint(eager=True)
+    checked = materialize(checked)
     verified = checked.where(F.col("shared") == F.col("payloads")).drop("shared")
     stragglers = checked.where(F.col("shared").isNull() | (F.col("shared") != F.col("payloads"))).drop("shared", "rep")
 

@@ -20,6 +20,7 @@ from featurelake.plans.refine import quarantine_rows, silver_rows, tagged_chapte
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from featurelake.sources.pages import counted_pages, landing_rows, landing_runs, scan_summary
+from featurelake.sinks.tables import materialize
 
 GOLD_SCHEMA_DDL = (
     "chapter_id string, chapter_name string, city string, state string, lon_lat_ratio double, "
@@ -53,7 +54,7 @@ def ingest(lake: Lakehouse, pages: DataFrame, extra: dict[str, F.Column] | None
     nonce = uuid.uuid4().hex
     counted = counted_pages(pages)
     rows = lake.without_landed_scans(landing_rows(pages, nonce=nonce, with_scan_id=True, counted=counted))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     runs = lake.without_landed_scans(landing_runs(pages, nonce, counted))
     batch = rows.select(*[c for c in rows.columns if c != "scan_id"], *[v.alias(k) for k, v in (extra or {}).items()])
     lake.land(runs, batch, product.bronze_table, product.partition_by)
@@ -69,7 +70,7 @@ def refine(lake: Lakehouse, run: Run, bronze: DataFrame | None = None, skip_empt
     """
     product = lake.product
     bronze = bronze if bronze is not None else lake.bronze()
-    tagged = tagged_chapters(bronze, product).checkpoint(eager=True)
+    tagged = materialize(tagged_chapters(bronze, product))
     lake.replace_snapshot(silver_rows(tagged, run), product.silver_table)
     lake.write_quarantine(quarantine_rows(tagged, run), product.quarantine_table, skip_empty=skip_empty_quarantine)
     verdicts = volume_check(group_volume(tagged), expected_states(lake.spark, product))

@@ -22,6 +22,7 @@ from featurelake.plans.replay import replay_by_date
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources import bronze as bronze_src
 from featurelake.sources import pages as pages_src
+from featurelake.sinks.tables import materialize
 
 # The fixed run identity and clock of the ready-made queries.
 REPORT_RUN = Run(run_id="00000000-0000-4000-8000-000000000001", at=datetime(2027, 1, 1, tzinfo=timezone.utc))
@@ -243,7 +244,7 @@ def gold_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gold_merge_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same accepted chapters merged twice, the second time later."""
     lake = _lake_with_gold(spark, sf_dir)
-    silver = refine.publishable_chapters(_bronze(spark, sf_dir)).checkpoint(eager=True)
+    silver = materialize(refine.publishable_chapters(_bronze(spark, sf_dir)))
     jobs.publish(lake, REPORT_RUN, silver)
     jobs.publish(lake, Run(REPORT_RUN.run_id, RERUN_AT), silver)
     return spark.table(lake.product.gold_table).select(*merge.GOLD_COLUMNS)

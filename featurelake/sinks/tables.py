@@ -35,6 +35,17 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later steps read the stored rows instead of recomputing the plan, and a lost executor
+    only costs re-reading them.  The folder is the one the session names (see
+    ``workspace_root``).
+    """
+    workspace_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -163,7 +174,7 @@ class Lakehouse:
         landed.  Readers of the history (``bronze()``) hide runs that started but never
         landed, so a landing stopped midway is never visible and is simply redone.
         """
-        runs = runs.checkpoint(eager=True)
+        runs = materialize(runs)
         entry = F.current_timestamp().alias("at")
         self.append_table(
             runs.select("scan_id", "run_id", F.lit("started").alias("state"), F.lit(None).cast("long").alias("rows"), entry),

@@ -25,6 +25,7 @@ from urllib import error, parse, request
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from featurelake.sinks.tables import materialize
 
 SCHEMA = "request_offset bigint, page_size int, http_status int, body string, fetched_at timestamp"
 
@@ -137,7 +138,7 @@ def fetch_scan(
     waves: list[DataFrame] = []
     offset = 0
     while max_waves is None or len(waves) < max_waves:
-        got = (
+        got = materialize(
             spark.read.format("featureservice")
             .option("url", url)
             .option("where", where)
@@ -158,7 +159,6 @@ def fetch_scan(
                 "body",
                 "fetched_at",
             )
-            .checkpoint(eager=True)
         )
         waves.append(got)
         facts = _page_facts(got).select("n_features", "bad_reason", "page_size")

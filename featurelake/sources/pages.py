@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from featurelake.sources.bronze import LANDED_SCHEMA
+from featurelake.sinks.tables import materialize
 
 PAGES_SCHEMA = StructType(
     [
@@ -109,7 +110,7 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     Every later step of a scan walk (gaps, stops, reads, landing) reads this one copy, so
     the page bodies are parsed and shuffled a single time.
     """
-    return _counted_records(_page_facts(pages)).checkpoint(eager=True)
+    return materialize(_counted_records(_page_facts(pages)))
 
 
 def scan_reads(pages: DataFrame, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,7 @@ from featurelake.plans.refine import LATEST_COLUMNS, TAGGED_COLUMNS, in_scope, q
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from featurelake.sources.pages import PAGES_SCHEMA
+from featurelake.sinks.tables import materialize
 
 ORDER = ["ingest_date", "run_id", "raw_payload"]
 
@@ -94,7 +95,7 @@ class SilverStream:
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
         tagged = tag(updates.select(*LATEST_COLUMNS))
-        state = _replace_keys(self._current(self.state_table), tagged, p.key).checkpoint(eager=True)
+        state = materialize(_replace_keys(self._current(self.state_table), tagged, p.key))
         self.lake.replace_snapshot(state, self.state_table)
         state = self.lake.spark.table(self.state_table)
         self.lake.replace_snapshot(state.where(F.col("dq_status") != QUARANTINED_STATUS), p.silver_table)
@@ -196,7 +197,7 @@ class PagesStream:
         _, scans = scan_reads(pending, counted)
         # A read ended by a gap may still be completed by a later record: wait for it.
         decided = scans.where(F.col("reason").isNull() | (F.col("reason") != "missing_page")).select("scan_id", "reason")
-        decided = decided.checkpoint(eager=True)
+        decided = materialize(decided)
         ingest(self.lake, pending.join(decided.where(F.col("reason").isNull()).select("scan_id"), "scan_id", "left_semi"))
         marks = decided.select("scan_id", F.coalesce(F.col("reason"), F.lit("landed")).alias("outcome"), F.lit(batch_id).cast("long").alias("batch_id"))
         self.lake.append_table(marks, self.decided_table)
