@@ -1,4 +1,4 @@
-"""Building small bronze rows for tests."""
+"""Building small bronze rows for tests.  Every value here is made up for the tests."""
 
 from __future__ import annotations
 

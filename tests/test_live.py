@@ -63,5 +63,6 @@ def test_error_page_fails_the_scan_and_lands_nothing(spark, tmp_path):
 
 def test_error_member_fails_the_scan(spark, tmp_path):
     root = str(tmp_path / "svc")
+    # Made-up failure: the first page answers 200 with an error member.
     _service(root, 3, 2, broken={0: (200, json.dumps({"error": {"code": 400}}))})
     assert [r.reason for r in failed_scans(_fetch(spark, root, 2, wave=2)).collect()] == ["error_body"]

@@ -14,6 +14,7 @@ from tests.rows import bronze, feature
 
 
 def test_city_variants_by_unicode_form_case_and_space(spark):
+    # Made-up city spellings: composed, decomposed, padded and differently cased.
     decomposed = "Joruño"  # 'ñ' written as n + combining tilde
     composed = "Joruño"
     rows = [feature(City=composed), feature(City=decomposed), feature(City=" joruÑo\t"), feature(City="Other"),
