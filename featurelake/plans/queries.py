@@ -257,9 +257,9 @@ def consumer_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _refined_lake(spark: SparkSession, sf_dir: str) -> tuple[Lakehouse, jobs.RefineReport]:
+    """Refine the given history (read in place as the bronze layer) into a fresh lakehouse."""
     lake = _lake_with_gold(spark, sf_dir)
-    jobs.seed_history(lake, _bronze(spark, sf_dir))
-    return lake, jobs.refine(lake, REPORT_RUN)
+    return lake, jobs.refine(lake, REPORT_RUN, bronze=_bronze(spark, sf_dir))
 
 
 def refine_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def quarantine_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refine twice into one lakehouse; the second run's snapshot replaces the first."""
     lake, _ = _refined_lake(spark, sf_dir)
     second = Run(run_id="00000000-0000-4000-8000-000000000002", at=RERUN_AT)
-    report = jobs.refine(lake, second)
+    report = jobs.refine(lake, second, bronze=_bronze(spark, sf_dir))
     return report.quarantine.select(*refine.QUARANTINE_COLUMNS)
 
 
@@ -293,7 +293,7 @@ def layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.layer_counts(
         spark,
         {
-            "bronze": lake.bronze(),
+            "bronze": _bronze(spark, sf_dir),
             "accepted": report.silver,
             "quarantined": report.quarantine,
             "view": spark.table(lake.product.view_name),
