@@ -95,8 +95,8 @@ class SilverStream:
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
         tagged = tag(updates.select(*LATEST_COLUMNS))
-        state = materialize(_replace_keys(self._current(self.state_table), tagged, p.key))
-        self.lake.replace_snapshot(state, self.state_table)
+        # The new state goes to a fresh folder while the old one is read, then is switched in.
+        self.lake.replace_snapshot(_replace_keys(self._current(self.state_table), tagged, p.key), self.state_table)
         state = self.lake.spark.table(self.state_table)
         self.lake.replace_snapshot(state.where(F.col("dq_status") != QUARANTINED_STATUS), p.silver_table)
         self.lake.replace_snapshot(quarantine_rows(state, self.run), p.quarantine_table)
