@@ -412,3 +412,38 @@ def volume_by_run(bronze: DataFrame, coded_rows: DataFrame, scope_states: DataFr
         .join(first_present, "state_code", "left")
         .select("run_id", "ingest_date", "state_code", rows.alias("rows"), missing.alias("missing_after_present"))
     )
+
+
+def quarantine_age(scoped: DataFrame, key: str = "chapter_id") -> DataFrame:
+    """Per chapter quarantined now: since which landing it has been quarantined throughout.
+
+    Replaying refine once per landing date, a key's winner only changes on the key's own
+    ingest dates, so the key's status history is the tagged best row of each of its dates.
+    The current streak starts at the first of its dates after the last accepted one (or at
+    its first date when it was never accepted).  Only aggregates and one keyed join: the
+    rows per key are bounded by its number of landing dates.
+    """
+    from featurelake.operators.dedupe import latest_per_key
+    from featurelake.plans.refine import LATEST_COLUMNS, tag
+
+    winners = tag(latest_per_key(_keyed(scoped), [key, "ingest_date"]).select(*LATEST_COLUMNS))
+    accepted = F.col("dq_status") != "QUARANTINED"
+    per_key = winners.groupBy(key).agg(
+        F.max(F.struct("ingest_date", "dq_status", "dq_fail")).alias("_now"),
+        F.max(F.when(accepted, F.col("ingest_date"))).alias("last_accepted"),
+    )
+    now_failing = per_key.where(F.col("_now.dq_status") == "QUARANTINED")
+    streak = (
+        winners.select(key, "ingest_date")
+        .join(now_failing.select(key, "last_accepted"), key)
+        .where(F.col("last_accepted").isNull() | (F.col("ingest_date") > F.col("last_accepted")))
+        .groupBy(key)
+        .agg(F.min("ingest_date").alias("quarantined_since"), F.count(F.lit(1)).alias("versions_quarantined"))
+    )
+    return now_failing.join(streak, key).select(
+        key,
+        "quarantined_since",
+        "versions_quarantined",
+        F.col("last_accepted").alias("last_accepted_ingest_date"),
+        F.col("_now.dq_fail").alias("dq_fail"),
+    )

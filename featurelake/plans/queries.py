@@ -152,6 +152,11 @@ def state_volume_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---- history profiles --------------------------------------------------------------------------
+def quarantine_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Since which landing each currently quarantined chapter has stayed quarantined."""
+    return profile.quarantine_age(refine.in_scope(_bronze(spark, sf_dir)))
+
+
 def chapter_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.version_history(refine.in_scope(_bronze(spark, sf_dir)))
 

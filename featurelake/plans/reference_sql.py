@@ -433,3 +433,27 @@ SELECT s.chapter_id,
        END AS changed
 FROM source s LEFT JOIN published_chapters t ON t.chapter_id = s.chapter_id
 """)
+
+QUARANTINE_AGE_SQL = _with("""
+, day_best AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY chapter_id, ingest_date
+                                 ORDER BY run_id DESC, raw_payload DESC) AS rn
+    FROM scoped WHERE chapter_id IS NOT NULL AND chapter_id <> '') WHERE rn = 1
+), day_status AS (
+  SELECT chapter_id, ingest_date,
+    CASE WHEN longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude)
+              OR longitude < -180 OR longitude > 180 OR latitude < -90 OR latitude > 90
+         THEN 'FAIL: INVALID_COORDINATES' ELSE '' END AS dq_fail
+  FROM day_best
+), per_key AS (
+  SELECT chapter_id, arg_max(dq_fail, ingest_date) AS dq_fail,
+         max(CASE WHEN dq_fail = '' THEN ingest_date END) AS last_accepted
+  FROM day_status GROUP BY chapter_id
+)
+SELECT p.chapter_id, min(d.ingest_date) AS quarantined_since, count(*) AS versions_quarantined,
+       p.last_accepted AS last_accepted_ingest_date, p.dq_fail
+FROM per_key p JOIN day_status d ON d.chapter_id = p.chapter_id
+WHERE p.dq_fail <> '' AND (p.last_accepted IS NULL OR d.ingest_date > p.last_accepted)
+GROUP BY p.chapter_id, p.last_accepted, p.dq_fail
+""")

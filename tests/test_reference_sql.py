@@ -55,6 +55,7 @@ CASES = [
     (q.attribute_key_drift, sql.ATTRIBUTE_KEY_DRIFT_SQL),
     (q.gold_value_changes, sql.GOLD_VALUE_CHANGES_SQL),
     (q.publish_change_feed, sql.PUBLISH_CHANGE_FEED_SQL),
+    (q.quarantine_age, sql.QUARANTINE_AGE_SQL),
 ]
 
 
