@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.config import CHAPTERS, Product, Run
-from featurelake.operators.dedupe import latest_per_key
+from featurelake.operators.dedupe import latest_per_key_at_scale
 from featurelake.operators.flatten import flatten_features
 from featurelake.operators.quality import CHAPTER_RULES, QUARANTINE_COLUMNS, Rule, accepted_rows, apply_rules
 from featurelake.operators.scope import canonicalize, scope_filter
@@ -59,7 +59,7 @@ def in_scope(bronze: DataFrame, product: Product = CHAPTERS) -> DataFrame:
 
 def latest_chapters(bronze: DataFrame, product: Product = CHAPTERS) -> DataFrame:
     """The latest in-scope version of every key (NULL and '' keys are one group each)."""
-    return latest_per_key(in_scope(bronze, product), [product.key]).select(*LATEST_COLUMNS)
+    return latest_per_key_at_scale(in_scope(bronze, product), [product.key]).select(*LATEST_COLUMNS)
 
 
 def tag(latest: DataFrame, rules: Sequence[Rule] = CHAPTER_RULES) -> DataFrame:
