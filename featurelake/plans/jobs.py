@@ -58,8 +58,8 @@ def ingest(lake: Lakehouse, pages: DataFrame, extra: dict[str, F.Column] | None
     runs = lake.without_landed_scans(landing_runs(pages, nonce, counted))
     batch = rows.select(*[c for c in rows.columns if c != "scan_id"], *[v.alias(k) for k, v in (extra or {}).items()])
     lake.land(runs, batch, product.bronze_table, product.partition_by)
-    landed = lake.bronze().join(runs.select("run_id"), "run_id", "left_semi")
-    return IngestReport(landed=landed, per_scan=scan_summary(pages, counted))
+    # The appended rows themselves (already materialised), not a scan of the whole history.
+    return IngestReport(landed=batch, per_scan=scan_summary(pages, counted))
 
 
 def refine(lake: Lakehouse, run: Run, bronze: DataFrame | None = None, skip_empty_quarantine: bool = False) -> RefineReport:
