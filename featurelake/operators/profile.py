@@ -447,3 +447,23 @@ def quarantine_age(scoped: DataFrame, key: str = "chapter_id") -> DataFrame:
         F.col("last_accepted").alias("last_accepted_ingest_date"),
         F.col("_now.dq_fail").alias("dq_fail"),
     )
+
+
+def state_drift(scoped: DataFrame) -> DataFrame:
+    """Runs in which a chapter's canonical state differs from the run it last appeared in.
+
+    Such a chapter moves between state volumes; per key and run the greatest payload is
+    the run's version, as in ``change_log``.
+    """
+    per_run = Window.partitionBy("chapter_id", "run_id").orderBy(F.col("raw_payload").desc())
+    one = (
+        _keyed(scoped)
+        .withColumn("_rn", F.row_number().over(per_run))
+        .where("_rn = 1")
+        .select("chapter_id", "run_id", "ingest_date", "state_code")
+    )
+    runs = Window.partitionBy("chapter_id").orderBy("ingest_date", "run_id")
+    prev = one.withColumn("previous_state_code", F.lag("state_code").over(runs)).withColumn("_n", F.row_number().over(runs))
+    return prev.where((F.col("_n") > 1) & ~F.col("state_code").eqNullSafe(F.col("previous_state_code"))).select(
+        "chapter_id", "run_id", "ingest_date", "previous_state_code", "state_code"
+    )

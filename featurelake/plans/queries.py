@@ -165,6 +165,11 @@ def chapter_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.change_log(refine.in_scope(_bronze(spark, sf_dir)))
 
 
+def state_drift_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs in which a chapter's in-scope state code changed since its previous run."""
+    return profile.state_drift(refine.in_scope(_bronze(spark, sf_dir)))
+
+
 def chapter_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.presence(refine.in_scope(_bronze(spark, sf_dir)), _published(spark, sf_dir))
 

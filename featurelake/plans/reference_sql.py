@@ -457,3 +457,17 @@ FROM per_key p JOIN day_status d ON d.chapter_id = p.chapter_id
 WHERE p.dq_fail <> '' AND (p.last_accepted IS NULL OR d.ingest_date > p.last_accepted)
 GROUP BY p.chapter_id, p.last_accepted, p.dq_fail
 """)
+
+STATE_DRIFT_BY_KEY_SQL = _with("""
+, one AS (
+  SELECT * FROM (
+    SELECT chapter_id, run_id, ingest_date, state_code,
+           row_number() OVER (PARTITION BY chapter_id, run_id ORDER BY raw_payload DESC) AS rn
+    FROM scoped WHERE chapter_id IS NOT NULL AND chapter_id <> '') WHERE rn = 1
+), prev AS (
+  SELECT *, lag(state_code) OVER w AS previous_state_code, row_number() OVER w AS n
+  FROM one WINDOW w AS (PARTITION BY chapter_id ORDER BY ingest_date, run_id)
+)
+SELECT chapter_id, run_id, ingest_date, previous_state_code, state_code
+FROM prev WHERE n > 1 AND state_code IS DISTINCT FROM previous_state_code
+""")

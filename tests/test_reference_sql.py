@@ -56,6 +56,7 @@ CASES = [
     (q.gold_value_changes, sql.GOLD_VALUE_CHANGES_SQL),
     (q.publish_change_feed, sql.PUBLISH_CHANGE_FEED_SQL),
     (q.quarantine_age, sql.QUARANTINE_AGE_SQL),
+    (q.state_drift_by_key, sql.STATE_DRIFT_BY_KEY_SQL),
 ]
 
 
