@@ -41,6 +41,7 @@ PURE = [
     q.approx_distinct_chapters_by_state, q.approx_distinct_chapters_by_run, q.gold_projection, q.upsert_actions,
     q.upsert_change_counts, q.gold_value_changes, q.stale_gold_rows, q.gold_orphans, q.published_counts_by_state,
     q.gold_replay_by_run, q.paged_scan, q.failed_scans, q.page_features, q.scan_request_params, q.scan_summary,
+    q.publish_change_feed, q.quarantine_age, q.state_drift_by_key,
 ]
 
 
