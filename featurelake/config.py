@@ -40,12 +40,19 @@ class Product:
     silver_layer: str = "silver"
     gold_layer: str = "gold"
     partition_by: tuple[str, ...] = ("ingest_date",)
+    # Records per request of a fetch scan.
     page_size: int = 1000
 
     @property
     def scope(self) -> tuple[str, ...]:
         return tuple(code for code, _ in self.states)
 
+    def where_clause(self) -> str:
+        """The source-side filter a fetch scan sends: the exact in-scope codes."""
+        from featurelake.sources.live import source_filter
+
+        return source_filter(self.source_filter_field, self.scope)
+
     def aliases(self) -> dict[str, str]:
         return {alias: code for code, names in self.states for alias in names}
 

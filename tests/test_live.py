@@ -66,3 +66,12 @@ def test_error_member_fails_the_scan(spark, tmp_path):
     # Made-up failure: the first page answers 200 with an error member.
     _service(root, 3, 2, broken={0: (200, json.dumps({"error": {"code": 400}}))})
     assert [r.reason for r in failed_scans(_fetch(spark, root, 2, wave=2)).collect()] == ["error_body"]
+
+
+def test_product_filter_matches_recorded_scans(spark, data_root):
+    from featurelake.config import CHAPTERS
+    from featurelake.sources.pages import read_pages
+
+    assert CHAPTERS.where_clause() == "State IN ('CA','OR','WA')"
+    recorded = read_pages(spark, os.path.join(data_root, "sf0.01", "feature_pages.parquet"))
+    assert {r.where_clause for r in recorded.select("where_clause").distinct().collect()} == {CHAPTERS.where_clause()}
