@@ -4,8 +4,10 @@ from featurelake.functions.json import (
     coordinate,
     feature_schema,
     is_json_object,
+    object_probe,
     parse_feature,
     payload_kind,
+    with_parsed,
 )
 from featurelake.functions.state import canonical_state
 from featurelake.functions.text import double_text, nfc
@@ -17,6 +19,8 @@ __all__ = [
     "feature_schema",
     "is_json_object",
     "nfc",
+    "object_probe",
     "parse_feature",
     "payload_kind",
+    "with_parsed",
 ]

@@ -1,10 +1,11 @@
 """DataFrame -> DataFrame operators of the refinery."""
 
-from featurelake.operators.dedupe import LATEST_FIRST, latest_per_key
+from featurelake.operators.dedupe import LATEST_FIRST, latest_per_key, latest_per_key_at_scale
 from featurelake.operators.flatten import flatten_features, flattened_columns
 from featurelake.operators.merge import (
     GOLD_COLUMNS,
     VIEW_COLUMNS,
+    change_feed,
     coordinate_ratio,
     gold_projection,
     unique_keys,

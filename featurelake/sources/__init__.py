@@ -3,11 +3,14 @@
 from featurelake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDED_SCHEMA, read_bronze
 from featurelake.sources.pages import (
     PAGES_SCHEMA,
+    counted_pages,
     failed_scans,
     landing_rows,
+    landing_runs,
     page_features,
     paged_scan,
     read_pages,
+    scan_reads,
     scan_request_params,
     scan_summary,
 )
@@ -23,6 +26,9 @@ __all__ = [
     "paged_scan",
     "read_bronze",
     "read_pages",
+    "scan_reads",
     "scan_request_params",
     "scan_summary",
+    "counted_pages",
+    "landing_runs",
 ]
