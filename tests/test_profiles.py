@@ -83,3 +83,12 @@ def test_length_quantiles_within_rank_error(spark, data_root, folder):
         for qv, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i for i, v in enumerate(values, start=1) if v == got]
             assert ranks and min(abs(k - qv * len(values)) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_double_text_is_shortest_round_trip(spark):
+    from featurelake.functions.text import double_text
+
+    values = [(-2.933529691075086,), (100.0,), (1e-05,), (float("nan"),), (None,), (-0.0,), (0.1 + 0.2,)]
+    df = spark.createDataFrame(values, "v double")
+    got = [r[0] for r in df.select(double_text(df.v)).collect()]
+    assert got == ["-2.933529691075086", "100.0", "1e-05", "nan", None, "-0.0", "0.30000000000000004"]
