@@ -78,7 +78,8 @@ class SilverStream:
 
     State is one tagged row per key; each batch replaces the rows of the keys whose winner
     changed, then rewrites the silver and quarantine snapshots from it and appends one
-    counter row for the batch.
+    counter row for the batch.  A batch therefore costs its own rows plus one pass over the
+    per-key state (one row per chapter, not per landed row).
     """
 
     def __init__(self, lake: Lakehouse, run: Run):
@@ -175,6 +176,7 @@ class PagesStream:
     (its stop page or a bad page has arrived) are decided: clean ones are landed through
     the lakehouse's landing ledger, which lands each scan exactly once, also when a batch
     is replayed after a restart.  Records of a decided scan that arrive later are ignored.
+    Each batch rereads the buffered records of scans still undecided.
     """
 
     def __init__(self, lake: Lakehouse):
