@@ -36,14 +36,18 @@ def workspace_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into the shared workspace folder and read it back.
 
-    Later steps read the stored rows instead of recomputing the plan, and a lost executor
-    only costs re-reading them.  The folder is the one the session names (see
-    ``workspace_root``).
+    Later steps read the stored columns they need instead of recomputing the plan, Spark
+    knows the true size of the stored rows when it picks a join, and a lost executor only
+    costs re-reading them.  The folder goes away when the session's JVM ends.
     """
-    workspace_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{workspace_root(spark)}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
