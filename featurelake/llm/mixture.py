@@ -83,3 +83,17 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, float] |
         "epochs", F.col("passes") + (F.coalesce(F.sum("n_tokens").over(running), F.lit(0)) < F.col("left")).cast("long"))
     columns = ["doc_id", *levels, "n_tokens", "epochs"]
     return whole.select(*columns).union(partial.select(*columns)).where("epochs > 0")
+
+
+def take_mixture(docs: DataFrame, levels: list[Column], weights: dict[str, float] | None = None, **options) -> DataFrame:
+    """The rows of ``docs`` that the mixture takes, each as often as it has epochs.
+
+    ``levels`` are the tree's levels as columns of ``docs``; ``options`` are those of
+    ``mix_sources``.  Rows that share an id, a text and their levels share their epochs.
+    """
+    names = [f"level_{i}" for i in range(len(levels))]
+    row = F.struct("doc_id", F.xxhash64("text", *levels).alias("content"))
+    keyed = docs.select(row.alias("doc_id"), "text", *[level.alias(name) for level, name in zip(levels, names, strict=True)])
+    taken = mix_sources(keyed, names, weights, **options).groupBy(F.col("doc_id").alias("_row")).agg(F.sum("epochs").alias("_epochs"))
+    rows = docs.withColumn("_row", row).dropDuplicates(["_row"]).join(taken, "_row")
+    return rows.withColumn("_epoch", F.explode(F.sequence(F.lit(1).cast("long"), "_epochs"))).select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.disclosure import KINDS, find_personal_data, written
@@ -53,16 +53,22 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low", "n_labelled")
 
 
+#: Long texts get twice the weight of short ones, and English twice that of each other language.
+MIXTURE_WEIGHTS = {"long": 2.0, "long/en": 2.0, "short/en": 2.0}
+
+
+def text_form() -> Column:
+    """The domain of a document in the mixture: long or short texts."""
+    return F.when(F.length("text") >= 2000, "long").otherwise("short")
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents of a mixture over long and short forms, languages and sources.
 
-    Long texts get twice the weight of short ones and English twice that of each other
-    language; sources of one language weigh the same.
+    Sources of one form and language weigh the same.
     """
-    form = F.when(F.length("text") >= 2000, "long").otherwise("short")
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source", form.alias("domain"))
-    weights = {"long": 2.0, "long/en": 2.0, "short/en": 2.0}
-    return mix_sources(docs, ["domain", "lang", "source"], weights)
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source", text_form().alias("domain"))
+    return mix_sources(docs, ["domain", "lang", "source"], MIXTURE_WEIGHTS)
 
 
 def piece_model_path() -> str:

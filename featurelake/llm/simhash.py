@@ -176,6 +176,17 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.union(near.join(shared, "value").where("id != a").select("a", F.col("id").alias("b")).distinct())
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(doc_id, row, print, component_id)``; ``row`` is the hash of a row's id and text."""
+    prints = materialize(docs.select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), fingerprint(F.col("text"), shingle).alias("print")))
+    classes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
+    components = connected_components(near_fingerprints(classes.where("id IS NOT NULL"), max_bits))
+    named = classes.join(components, F.col("id") == F.col("node"), "left").select(
+        "print", F.coalesce("component", "id").alias("component_id"))
+    return prints.join(named, "print")
+
+
 def simhash_near_dedup(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -185,10 +196,18 @@ def simhash_near_dedup(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     Repeated rows are returned as often as they come; a NULL ``doc_id`` links nothing and
     gets the component of its fingerprint.
     """
-    prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
-    classes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
-    components = connected_components(near_fingerprints(classes.where("id IS NOT NULL"), max_bits))
-    named = classes.join(components, F.col("id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "print").select(
+    return _grouped(docs, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Rows that repeat an id and a text count as one.  Rows with a NULL ``doc_id`` only stay
+    when no other row has their fingerprint.
+    """
+    alone = F.when(F.col("component_id").isNull(), F.col("print"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("row").alias("_row")))
+    stay = _grouped(docs, shingle, max_bits).groupBy("component_id", alone).agg(first.alias("first")).select("first._id", "first._row")
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_row": F.xxhash64("doc_id", "text")})
+    return keyed.join(materialize(stay), ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]).select(*docs.columns)
