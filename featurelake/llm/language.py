@@ -71,7 +71,7 @@ def _evidence(model: np.ndarray):
             found = []
             for html in batch["html"]:
                 slots = trigrams(visible(html or b""))
-                found.append((model[:, slots].mean(axis=1) * min(len(slots), TEXT_WEIGHT)).tolist())
+                found.append((model[:, slots].sum(axis=1) * min(1, TEXT_WEIGHT / max(len(slots), 1))).tolist())
             yield batch.drop(columns="html").assign(text_evidence=found)
 
     return score
@@ -110,7 +110,7 @@ def detect_languages(pages: DataFrame, texts: DataFrame, pull: float = 5.0) -> D
     even = F.array(*[F.lit(1.0 / len(langs))] * len(langs))
     hosts = materialize(scored.groupBy("host", "domain", "suffix").agg(_votes(langs).alias("host_votes")))
     summed = F.array(*[F.sum(F.col("host_votes")[i]) for i in range(len(langs))])
-    common = hosts.agg(summed.alias("v")).first()["v"] or [0.0] * len(langs)
+    common = [n or 0.0 for n in hosts.agg(summed.alias("v")).first()["v"]]
     overall = F.lit([(n + 1) / (sum(common) + len(langs)) for n in common])
     domains = hosts.groupBy("domain").agg(_smoothed(summed, overall, pull).alias("domain_prior"))
     priors = materialize(hosts.join(domains, "domain").select("host", "host_votes", "domain_prior"))
