@@ -33,7 +33,8 @@ def test_text_counters(spark):
 
 def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spark):
     footer = "All rights reserved by the publisher of this page 2020"
-    rows = [prose(i, 60) + "\n" + footer for i in range(40)] + [footer + "\nonly a few more words"]
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in numbers count as equal
+    rows = [prose(i, 60).translate(letters) + "\n" + footer for i in range(40)] + [footer + "\nonly a few more words"]
     docs = documents(spark, rows).withColumn("source", F.lit("host"))
     found = line_frequency_filter(docs).orderBy("doc_id").collect()
     assert footer in found[0].clean_text and not any(footer in r.clean_text for r in found[1:])
