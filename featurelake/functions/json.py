@@ -20,6 +20,9 @@ CORRUPT = "_corrupt_record"
 # Text that Jackson writes for the non-numeric number tokens it accepts.
 _NON_NUMERIC = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
+# Decimal numbers and NaN; a cast alone also takes suffixes, hexadecimal and infinity.
+_DECIMAL = r"(?i)^[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan)[\x00-\x20]*$"
+
 
 def feature_schema(attributes, coordinates) -> StructType:
     """Struct of the feature's attribute and geometry names, every leaf a string."""
@@ -35,7 +38,7 @@ def feature_schema(attributes, coordinates) -> StructType:
 
 def parse_feature(payload: Column, schema: StructType) -> Column:
     """One parse of the payload; fields are read from the returned struct."""
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 OBJECT_PROBE = StructType([StructField(CORRUPT, StringType())])
@@ -46,7 +49,7 @@ def object_probe(payload: Column) -> Column:
 
     With no fields to convert, no field-level mismatch can mark a valid object as corrupt.
     """
-    return F.from_json(payload, OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(payload, OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -66,8 +69,8 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def coordinate(text: Column) -> Column:
-    """A geometry value as double: numbers and numeric strings convert, NaN stays NaN."""
-    expr = text.try_cast("double")
+    """A geometry value as double: decimal numbers and their strings convert, NaN stays NaN."""
+    expr = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     for token, value in _NON_NUMERIC.items():
         expr = F.when(text == token, F.lit(value)).otherwise(expr)
     return expr

@@ -22,57 +22,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("chapter_id",), order_b
     order = [F.col(c).desc() if isinstance(c, str) else c for c in order_by]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-# Below this estimated input size one shuffle of the rows costs less than a second parse
-# pass (measured on one machine: at 300 MB the shuffle form is about 25% faster); above it,
-# the row shuffle needs cluster-wide spill space and is lost with any executor that holds
-# its files.  Overridable with the session setting ``featurelake.dedupe.twoPhaseMinBytes``.
-TWO_PHASE_MIN_BYTES = 16 << 30
-# Largest winner table broadcast to every executor (``featurelake.dedupe.broadcastMaxBytes``)
-# and the bytes assumed per winner row.
-BROADCAST_WINNERS_MAX_BYTES = 256 << 20
-WINNER_ROW_BYTES = 128
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def latest_per_key_at_scale(
-    df: DataFrame,
-    keys: Sequence[str] = ("chapter_id",),
-    order_by: Sequence[str] = LATEST_FIRST,
-    min_bytes: int | None = None,
-    broadcast_max_bytes: int | None = None,
-) -> DataFrame:
-    """``latest_per_key`` that avoids shuffling whole rows when the input is large.
-
-    When each landing re-lands every key once, keys rarely repeat inside a map partition
-    and the partial limit of ``latest_per_key`` removes little, so its shuffle carries most
-    of the rows with their payloads.  For a large input (by Catalyst's size estimate) this
-    picks each key's winning leading order columns first, from the small columns only and
-    with partial aggregation, and materialises them.  When the counted winners fit the
-    broadcast budget, the rows are semi-joined on a broadcast of them: only the winning
-    rows (normally one per key) reach the final tie-break on the last order column.  Beyond
-    the budget it falls back to ``latest_per_key``.  The result is the same either way.
-    """
-    from featurelake.sinks.tables import materialize
-
-    conf = df.sparkSession.conf
-    if min_bytes is None:
-        min_bytes = int(conf.get("featurelake.dedupe.twoPhaseMinBytes", str(TWO_PHASE_MIN_BYTES)))
-    if broadcast_max_bytes is None:
-        broadcast_max_bytes = int(conf.get("featurelake.dedupe.broadcastMaxBytes", str(BROADCAST_WINNERS_MAX_BYTES)))
-    if _estimated_bytes(df) < min_bytes:
-        return latest_per_key(df, keys, order_by)
-    lead = list(order_by[:-1])
-    winners = materialize(
-        df.groupBy(*keys).agg(F.max(F.struct(*lead)).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(f"_w_{c}") for c in lead])
-    )
-    if winners.count() * WINNER_ROW_BYTES > broadcast_max_bytes:
-        return latest_per_key(df, keys, order_by)
-    w = winners.select(*[F.col(k).alias(f"_w_{k}") for k in keys], *[f"_w_{c}" for c in lead])
-    cond = [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys] + [F.col(c) == F.col(f"_w_{c}") for c in lead]
-    candidates = df.join(F.broadcast(w), cond, "left_semi")
-    return latest_per_key(candidates, keys, order_by)

@@ -382,23 +382,17 @@ def payload_length_quantiles(bronze: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-MAX_SCOPE_STATES = 1000
-
-
 def volume_by_run(bronze: DataFrame, coded_rows: DataFrame, scope_states: DataFrame) -> DataFrame:
     """In-scope rows per run and state code, before deduplication, zeros included.
 
     ``missing_after_present`` flags a required state with no rows in a run although a run
-    with an earlier ingest date had rows for it.  The scope table is a small fixed list; it
-    is read as configuration (refused above ``MAX_SCOPE_STATES`` rows) so that the run grid
-    is an explode rather than a cartesian join.
+    with an earlier ingest date had rows for it.  The fixed list of states reaches every run
+    as one array, so the run grid is an explode; without states there are no rows.
     """
-    states = scope_states.select("state_code", "required").limit(MAX_SCOPE_STATES + 1).collect()
-    if len(states) > MAX_SCOPE_STATES:
-        raise ValueError(f"scope table has more than {MAX_SCOPE_STATES} rows")
+    required = F.coalesce("required", F.lit(False)).alias("required")
+    states = scope_states.agg(F.collect_list(F.struct("state_code", required))).scalar()
     runs = bronze.groupBy("run_id").agg(F.min("ingest_date").alias("ingest_date"))
-    codes = F.array(*[F.struct(F.lit(r["state_code"]).alias("state_code"), F.lit(bool(r["required"])).alias("required")) for r in states])
-    grid = runs.select("run_id", "ingest_date", F.explode(codes).alias("_s")).select("run_id", "ingest_date", "_s.*")
+    grid = runs.withColumn("_states", states).select("run_id", "ingest_date", F.explode("_states").alias("_s")).select("run_id", "ingest_date", "_s.*")
     counts = (
         coded_rows.where(F.col("state_code").isNotNull())
         .groupBy("run_id", "state_code")

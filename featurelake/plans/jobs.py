@@ -142,30 +142,26 @@ def seed_gold(lake: Lakehouse, gold: DataFrame) -> None:
     lake.replace_snapshot(gold.select(*GOLD_COLUMNS), lake.product.gold_table)
 
 
-def empty_bronze(lake: Lakehouse) -> DataFrame:
-    return lake.spark.createDataFrame([], BRONZE_SCHEMA)
-
-
-# Column comments of the declared silver table.
+# What a reader of the silver table needs to know about each column.
 SILVER_COMMENTS = {
-    "raw_payload": "Raw JSON payload",
-    "source_url": "URL of the source",
-    "run_id": "Unique identifier of the landing run",
-    "ingest_date": "Time of the landing run",
-    "source_name": "Name of the source, when the envelope carries it",
-    "chapter_id": "Stable business key of the chapter",
-    "chapter_name": "Name of the chapter",
-    "city": "City where the chapter is located",
-    "state": "State as received",
-    "source_object_id": "Identifier of the source object",
-    "longitude": "Longitude coordinate value",
-    "latitude": "Latitude coordinate value",
-    "lastloaddate": "Time of the last load into silver",
-    "ingest_run_id": "Unique identifier of the refine run",
-    "state_code": "Two-letter code of the state",
-    "dq_fail": "Failure reasons, empty if none",
-    "dq_warnings": "Warning reasons, empty if none",
-    "dq_status": "Overall quality status of the record",
+    "raw_payload": "The feature exactly as the service sent it (JSON text); breaks ties between versions",
+    "source_url": "Endpoint that was read, without query parameters",
+    "run_id": "Landing that brought this version; one UUID per fetch scan",
+    "ingest_date": "UTC time of that landing; the newest one wins per chapter",
+    "source_name": "NULL for rows landed before the envelope had this column",
+    "chapter_id": "Deduplication and merge key, compared as received: neither trimmed nor upper-cased",
+    "chapter_name": "NULL or empty only with a warning in dq_warnings",
+    "city": "As received; may be empty or UNKNOWN, which dq_warnings reports",
+    "state": "Free text from the feed; use state_code for grouping",
+    "source_object_id": "OBJECTID of the feature as text; the service may reassign it",
+    "longitude": "Geometry x in decimal degrees, east positive",
+    "latitude": "Geometry y in decimal degrees, north positive",
+    "lastloaddate": "UTC start of the refine run that wrote this row",
+    "ingest_run_id": "Refine run that wrote this row, not the landing run",
+    "state_code": "CA, OR or WA, derived from state; never NULL here",
+    "dq_fail": "Always empty here, as failing rows go to quarantine",
+    "dq_warnings": "Rules this row breaks without being held back, joined with semicolons",
+    "dq_status": "OK or WARNING",
 }
 
 

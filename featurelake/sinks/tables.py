@@ -127,7 +127,7 @@ class Lakehouse:
         """
         self.ensure_layer(table)
         if not self.exists(table):
-            (df.write.format("parquet").partitionBy(*partition_by)
+            (df.write.format("parquet").option("timeZone", "UTC").partitionBy(*partition_by)
              .option("path", self._location(table, version=False)).saveAsTable(table))
             self.refresh(table)
             return

@@ -129,7 +129,8 @@ def fetch_scan(
     """Fetch one scan of the service; returns its page records in the recorded-page schema.
 
     Waves continue until a wave holds a short, failed or non-JSON page (a later wave can
-    never be read).  ``max_waves`` is a safety stop for a service that never ends a scan.
+    never be read).  ``max_waves`` guards against a service that
+    never ends a scan: when that many waves bring no end, the fetch fails.
     """
     from featurelake.sources.pages import _page_facts
 
@@ -137,7 +138,7 @@ def fetch_scan(
     scan_id = scan_id or str(uuid.uuid4())
     waves: list[DataFrame] = []
     offset = 0
-    while max_waves is None or len(waves) < max_waves:
+    while True:
         got = materialize(
             spark.read.format("featureservice")
             .option("url", url)
@@ -165,6 +166,8 @@ def fetch_scan(
         ends = facts.where(F.col("bad_reason").isNotNull() | (F.col("n_features") < F.col("page_size")))
         if not ends.isEmpty():
             break
+        if len(waves) == max_waves:
+            raise RuntimeError(f"the scan did not end within {max_waves} waves")
         offset += wave * page_size
     pages = waves[0]
     for w in waves[1:]:

@@ -142,7 +142,7 @@ class GoldStream:
 
 def row_key(columns: list[str]) -> Column:
     """A 256-bit digest of all columns, NULL-aware, to keep dedupe state small."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 class DedupeStream:

@@ -29,7 +29,7 @@ def test_declared_tables_are_typed_empty_and_kept(spark):
     assert spark.table(p.silver_table).columns == refine.SILVER_COLUMNS
     assert spark.table(p.gold_table).columns == GOLD_COLUMNS
     comments = {r.name: r.description for r in spark.catalog.listColumns(p.silver_table)}
-    assert comments["chapter_id"] == "Stable business key of the chapter"
+    assert comments["chapter_id"] .startswith("Deduplication and merge key")
     jobs.seed_gold(lake, spark.createDataFrame([("A", None, None, None, None, None, "CA", "", "OK")], jobs.GOLD_SCHEMA_DDL))
     jobs.declare_tables(lake)
     assert spark.table(p.gold_table).count() == 1
