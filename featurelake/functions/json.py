@@ -36,9 +36,14 @@ def feature_schema(attributes, coordinates) -> StructType:
     )
 
 
+def object_text(text: Column) -> Column:
+    """``text`` if it ends as a JSON object does, else NULL: the parser itself ignores what follows an object."""
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+
+
 def parse_feature(payload: Column, schema: StructType) -> Column:
     """One parse of the payload; fields are read from the returned struct."""
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.from_json(object_text(payload), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 OBJECT_PROBE = StructType([StructField(CORRUPT, StringType())])
@@ -49,7 +54,7 @@ def object_probe(payload: Column) -> Column:
 
     With no fields to convert, no field-level mismatch can mark a valid object as corrupt.
     """
-    return F.from_json(payload, OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.from_json(object_text(payload), OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -81,6 +86,6 @@ def payload_kind(payload: Column, probe: Column) -> Column:
     return (
         F.when(is_json_object(probe), F.lit("object"))
         .when(payload == "", F.lit("empty"))
-        .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
+        .when(F.try_parse_json(payload).isNotNull() & ~payload.rlike(r"^[\x00-\x20]*\{"), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )

@@ -109,18 +109,24 @@ class PipelineReport:
     view: DataFrame
 
 
-def run_pipeline(lake: Lakehouse, pages: DataFrame, run: Run) -> PipelineReport:
-    """Ingest, refine and publish in this order; a failing stage stops the later ones."""
+def run_pipeline(lake: Lakehouse, pages: DataFrame, run: Run, history: DataFrame | None = None) -> PipelineReport:
+    """Ingest, refine and publish in this order; a failing stage stops the later ones.
+
+    ``history`` holds earlier bronze rows that are stored elsewhere; they are read in place.
+    """
     from featurelake.operators.metrics import layer_counts
 
     product = lake.product
     landed = ingest(lake, pages)
-    refined = refine(lake, run)
+    bronze = lake.bronze()
+    if history is not None:
+        bronze = history.unionByName(bronze, allowMissingColumns=True)
+    refined = refine(lake, run, bronze)
     message = publish(lake, run)
     counts = layer_counts(
         lake.spark,
         {
-            "bronze": lake.bronze(),
+            "bronze": bronze,
             "accepted": lake.spark.table(product.silver_table),
             "quarantined": lake.spark.table(product.quarantine_table),
             "view": lake.spark.table(product.view_name),

@@ -348,8 +348,7 @@ def bronze_append_with_new_column(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest the scans into a copy of the history, refine, publish; return the view."""
+    """Ingest the scans, refine them with the history read in place, publish; return the view."""
     lake = _lake_with_gold(spark, sf_dir)
-    jobs.seed_history(lake, _bronze(spark, sf_dir))
-    report = jobs.run_pipeline(lake, _pages(spark, sf_dir), REPORT_RUN)
+    report = jobs.run_pipeline(lake, _pages(spark, sf_dir), REPORT_RUN, history=_bronze(spark, sf_dir))
     return report.view

@@ -6,8 +6,8 @@ HTTP error, a body that is not a JSON object, a body with an ``error`` member, o
 offset before the stop was never recorded.  Records after the stop are ignored.
 
 Everything here is aggregates and equi-joins keyed by ``(scan_id, page index)``: no window
-runs over a whole scan, so one huge scan does not land in a single task, and page bodies are
-parsed once and dropped before any per-scan step.
+runs over a whole scan, so one huge scan does not land in a single task.  The walk works on a
+slim table of page facts; bodies are only read again, page by page, when their features land.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from featurelake.functions.json import is_json_object, object_probe, object_text, with_parsed
 from featurelake.sources.bronze import LANDED_SCHEMA
 from featurelake.sinks.tables import materialize
 
@@ -44,7 +45,6 @@ PAGES_SCHEMA = StructType(
 
 _BODY_SCHEMA = StructType(
     [
-        StructField("_corrupt_record", StringType()),
         StructField("error", StringType()),
         StructField("features", ArrayType(StringType())),
     ]
@@ -57,17 +57,31 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_body(body: Column) -> Column:
-    return F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    """The members of a page that matter; a ``features`` member that is no array reads as NULL."""
+    return F.from_json(object_text(body), _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def feature_texts(body: Column, features: Column) -> Column:
+    """Each feature as JSON text: the parser strips a string's quotes and reads null as NULL."""
+    whole = F.from_json(body, "features array<variant>")["features"]
+    exact = F.zip_with(features, whole, lambda text, value: F.when(text.isNull(), F.lit("null")).when(
+        F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text))
+    plain = F.forall(features, lambda text: F.coalesce(text.startswith("{"), F.lit(False)))
+    return F.when(plain, features).otherwise(F.coalesce(exact, features))
+
+
+def _record_hash() -> Column:
+    return F.xxhash64(*PAGES_SCHEMA.names)
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
     """Classify every record: status, body shape, feature count and bad-page reason.
 
-    The body is parsed here, once, and then dropped; only the features array (needed to
-    land rows) and a hash of the body (to break ties between differing repeats) go on.
+    The body is dropped here; a hash of the record stands for it, to break ties between
+    differing repeats and to find the body again when its features land.
     """
     b = parse_body(F.col("body"))
-    is_object = F.coalesce(b.isNotNull() & b["_corrupt_record"].isNull(), F.lit(False))
+    is_object = is_json_object(object_probe(F.col("body")))
     has_error = is_object & (
         b["error"].isNotNull() | F.coalesce(F.array_contains(F.json_object_keys("body"), "error"), F.lit(False))
     )
@@ -80,13 +94,12 @@ def _page_facts(pages: DataFrame) -> DataFrame:
         "page_size",
         "http_status",
         "fetched_at",
-        F.xxhash64("body").alias("body_hash"),
+        _record_hash().alias("record_hash"),
         F.when(ok & is_object, F.coalesce(F.size(b["features"]), F.lit(0))).alias("n_features"),
         F.when(~ok | F.col("http_status").isNull(), F.lit("http_status"))
         .when(~is_object, F.lit("bad_body"))
         .when(has_error, F.lit("error_body"))
         .alias("bad_reason"),
-        F.when(ok & is_object, b["features"]).alias("features"),
     )
 
 
@@ -97,16 +110,15 @@ def _counted_records(facts: DataFrame) -> DataFrame:
     ``fetched_at`` counts.  Groups are single offsets, so they stay tiny whatever the skew.
     """
     w = Window.partitionBy("scan_id", "request_offset").orderBy(
-        F.col("fetched_at").desc(), F.col("http_status").desc(), F.col("body_hash").desc()
+        F.col("fetched_at").desc(), F.col("http_status").desc(), F.col("record_hash").desc()
     )
     return facts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """Parsed, de-duplicated page records, materialised once in the checkpoint folder.
+    """Facts of the de-duplicated page records, materialised once in the checkpoint folder.
 
-    Every later step of a scan walk (gaps, stops, reads, landing) reads this one copy, so
-    the page bodies are parsed and shuffled a single time.
+    Every later step of a scan walk (gaps, stops, reads) reads this one slim copy.
     """
     return materialize(_counted_records(_page_facts(pages)))
 
@@ -223,14 +235,11 @@ def scan_summary(pages: DataFrame, counted: DataFrame | None = None) -> DataFram
 
 def page_features(pages: DataFrame) -> DataFrame:
     """One JSON text per feature of every HTTP-200 JSON page, read or not."""
-    from featurelake.functions.json import with_parsed
-
     distinct = pages.where(F.col("http_status") == 200).dropDuplicates(["scan_id", "request_offset", "body"])
     parsed = with_parsed(distinct.select("scan_id", "request_offset", "body"), parse_body(F.col("body")), "_b")
-    b = F.col("_b")
-    is_object = b.isNotNull() & b["_corrupt_record"].isNull()
-    return parsed.where(is_object).select(
-        "scan_id", "request_offset", F.posexplode(b["features"]).alias("position", "feature")
+    return parsed.select(
+        "scan_id", "request_offset",
+        F.posexplode(feature_texts(F.col("body"), F.col("_b")["features"])).alias("position", "feature")
     )
 
 
@@ -269,9 +278,14 @@ def landing_rows(pages: DataFrame, nonce: str | None = None, with_scan_id: bool
     good = scans.where(F.col("reason").isNull()).select("scan_id")
     read_ok = read.join(good, "scan_id", "left_semi")
     landed_at = read_ok.groupBy("scan_id").agg(F.max("fetched_at").alias("ingest_date"))
-    rows = read_ok.select("scan_id", "source_url", F.explode("features").alias("raw_payload")).join(
-        landed_at, "scan_id"
-    )
+    wanted = read_ok.select("scan_id", "request_offset", "record_hash").join(landed_at, "scan_id")
+    page = ["scan_id", "request_offset"]
+    bodies = pages.select(*page, _record_hash().alias("record_hash"), "source_url", "body").join(
+        wanted, [*page, "record_hash"]
+    ).dropDuplicates(page)
+    parsed = with_parsed(bodies, parse_body(F.col("body")), "_b")
+    rows = parsed.select("scan_id", "source_url", "ingest_date",
+                         F.explode(feature_texts(F.col("body"), F.col("_b")["features"])).alias("raw_payload"))
     cols = [
         F.col("raw_payload"),
         F.col("source_url"),

@@ -23,7 +23,7 @@ from featurelake.config import CHAPTERS, Product, Run
 from featurelake.operators.merge import GOLD_COLUMNS, gold_projection, upsert
 from featurelake.operators.metrics import quality_summary
 from featurelake.operators.quality import QUARANTINED_STATUS
-from featurelake.plans.refine import LATEST_COLUMNS, TAGGED_COLUMNS, in_scope, quarantine_rows, tag
+from featurelake.plans.refine import LATEST_COLUMNS, TAGGED_COLUMNS, in_scope, quarantine_rows, silver_rows, tag
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from featurelake.sources.pages import PAGES_SCHEMA
@@ -95,11 +95,11 @@ class SilverStream:
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
-        tagged = tag(updates.select(*LATEST_COLUMNS))
+        tagged = materialize(tag(updates.select(*LATEST_COLUMNS)))  # read twice below
         # The new state goes to a fresh folder while the old one is read, then is switched in.
         self.lake.replace_snapshot(_replace_keys(self._current(self.state_table), tagged, p.key), self.state_table)
         state = self.lake.spark.table(self.state_table)
-        self.lake.replace_snapshot(state.where(F.col("dq_status") != QUARANTINED_STATUS), p.silver_table)
+        self.lake.replace_snapshot(silver_rows(state, self.run), p.silver_table)
         self.lake.replace_snapshot(quarantine_rows(state, self.run), p.quarantine_table)
         counters = quality_summary(state).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
         self.lake.append_table(counters, self.counters_table)
@@ -130,7 +130,7 @@ class GoldStream:
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
-        accepted = tag(updates.select(*LATEST_COLUMNS)).where(F.col("dq_status") != QUARANTINED_STATUS)
+        accepted = materialize(tag(updates.select(*LATEST_COLUMNS)).where(F.col("dq_status") != QUARANTINED_STATUS))
         merged = upsert(self.lake.spark.table(p.gold_table).select(*GOLD_COLUMNS), gold_projection(accepted, self.run.at))
         self.lake.replace_snapshot(merged, p.gold_table)
 
@@ -172,18 +172,18 @@ class DedupeStream:
 class PagesStream:
     """Lands fetch scans into bronze as their page records arrive.
 
-    Records are buffered in a pages table; after each batch, scans whose read has ended
-    (its stop page or a bad page has arrived) are decided: clean ones are landed through
-    the lakehouse's landing ledger, which lands each scan exactly once, also when a batch
-    is replayed after a restart.  Records of a decided scan that arrive later are ignored.
-    Each batch rereads the buffered records of scans still undecided.
+    Records are buffered in a pages table; after each batch, scans that read cleanly to
+    their end are landed through the lakehouse's landing ledger, which lands each scan exactly
+    once, also when a batch is replayed after a restart.  Records of a landed scan that arrive
+    later are ignored.  A scan with a bad or missing page waits, as a good record of that page
+    may still arrive; each batch rereads the buffered records of the scans that wait.
     """
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         p = lake.product
         self.buffer_table = p.table(p.bronze_layer, "_page_buffer")
-        self.decided_table = p.table(p.bronze_layer, "_decided_scans")
+        self.landed_table = p.table(p.bronze_layer, "_landed_scans")
         self.checkpoint = f"{lake.root}/_checkpoints/pages_stream"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -193,16 +193,13 @@ class PagesStream:
         spark = self.lake.spark
         self.lake.append_table(batch.select(*[f.name for f in PAGES_SCHEMA.fields]), self.buffer_table)
         pending = spark.table(self.buffer_table)
-        if self.lake.exists(self.decided_table):
-            pending = pending.join(spark.table(self.decided_table).select("scan_id"), "scan_id", "left_anti")
+        if self.lake.exists(self.landed_table):
+            pending = pending.join(spark.table(self.landed_table).select("scan_id"), "scan_id", "left_anti")
         counted = counted_pages(pending)
         _, scans = scan_reads(pending, counted)
-        # A read ended by a gap may still be completed by a later record: wait for it.
-        decided = scans.where(F.col("reason").isNull() | (F.col("reason") != "missing_page")).select("scan_id", "reason")
-        decided = materialize(decided)
-        ingest(self.lake, pending.join(decided.where(F.col("reason").isNull()).select("scan_id"), "scan_id", "left_semi"))
-        marks = decided.select("scan_id", F.coalesce(F.col("reason"), F.lit("landed")).alias("outcome"), F.lit(batch_id).cast("long").alias("batch_id"))
-        self.lake.append_table(marks, self.decided_table)
+        clean = materialize(scans.where("reason IS NULL").select("scan_id"))
+        ingest(self.lake, pending.join(clean, "scan_id", "left_semi"))
+        self.lake.append_table(clean.withColumn("batch_id", F.lit(batch_id).cast("long")), self.landed_table)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         return _start(stream, self.merge_batch, self.checkpoint, mode="append", available_now=available_now)

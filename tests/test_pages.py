@@ -9,9 +9,11 @@ from datetime import datetime, timezone
 
 import pytest
 
+from featurelake.config import Run
 from featurelake.plans import jobs
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources import pages as P
+from featurelake.sources.bronze import BRONZE_SCHEMA
 
 
 def _walk(records: list[dict]) -> dict:
@@ -162,3 +164,42 @@ def test_short_page_then_full_page_is_ignored(spark):
     assert [r["request_offset"] for r in P.paged_scan(pages).orderBy("request_offset").collect()] == [0, 2]
     assert P.failed_scans(pages).count() == 0
     assert P.landing_rows(pages).count() == 3
+
+
+def test_odd_bodies_and_features(spark):
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    # Made-up bodies: text after the object, no array, features that are no objects, single quotes.
+    bodies = ['{"features": []} junk', '{"features": {"a": 1}}', '{"features": ["x", null, {"b":1.0}]}', "{'features': []}"]
+    pages = spark.createDataFrame([(f"s{i}", "u", "w", 0, 9, 200, body, at) for i, body in enumerate(bodies)], P.PAGES_SCHEMA)
+    assert {(r["scan_id"], r["reason"]) for r in P.failed_scans(pages).collect()} == {("s0", "bad_body"), ("s3", "bad_body")}
+    features = ['"x"', "null", '{"b":1.0}']
+    assert [r["feature"] for r in P.page_features(pages).orderBy("position").collect()] == features
+    assert sorted(r["raw_payload"] for r in P.landing_rows(pages).collect()) == sorted(features)
+
+
+def test_walk_stores_no_bodies(spark, data_root):
+    counted = P.counted_pages(P.read_pages(spark, f"{data_root}/sf0.001/feature_pages.parquet"))
+    assert not {"body", "features"} & set(counted.columns)
+
+
+def test_pipeline_by_hand(spark):
+    def feature(key: str, name: str) -> str:
+        return json.dumps({"attributes": {"ChapterID": key, "University_Chapter": name, "City": "Bend", "State": "OR"},
+                           "geometry": {"x": -121.3, "y": 44.1}})
+
+    old, new = datetime(2026, 1, 1, tzinfo=timezone.utc), datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # Made-up chapters: A is landed anew, B only stands in the history, C comes from a scan that fails.
+    history = spark.createDataFrame([(feature("A", "old"), "u", "r0", old, None), (feature("B", "kept"), "u", "r0", old, None)], BRONZE_SCHEMA)
+    pages = spark.createDataFrame([
+        ("good", "u", "w", 0, 5, 200, '{"features": [%s]}' % feature("A", "new"), new),
+        ("bad", "u", "w", 0, 1, 200, '{"features": [%s]}' % feature("C", "lost"), new),
+        ("bad", "u", "w", 1, 1, 500, "", new),
+    ], P.PAGES_SCHEMA)
+    lake = Lakehouse.scratch(spark)
+    with pytest.raises(RuntimeError):  # no gold table to publish into
+        jobs.run_pipeline(lake, pages, Run("run", new), history)
+    assert not lake.exists(lake.product.view_name)
+    jobs.seed_gold(lake, spark.createDataFrame([], jobs.GOLD_SCHEMA_DDL))
+    jobs.run_pipeline(lake, pages, Run("run", new), history)
+    gold = spark.table(lake.product.gold_table).select("chapter_id", "chapter_name", "dq_status")
+    assert sorted(map(tuple, gold.collect())) == [("A", "new", "OK"), ("B", "kept", "OK")]
