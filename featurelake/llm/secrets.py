@@ -2,7 +2,7 @@
 
 Every long token of a text is a candidate.  The forest sees its length, how its characters
 follow one another, how much of it common words cover, whether it looks like a path, and the
-words beside it; labelled findings teach it to drop false positives.
+text before it; labelled findings teach it to drop false positives.
 """
 
 from __future__ import annotations
@@ -17,27 +17,39 @@ from featurelake.llm.common import let, words
 from featurelake.sinks.tables import materialize
 
 MIN_LENGTH = 16
-_CANDIDATE = rf"[A-Za-z0-9+/=_.\-]{{{MIN_LENGTH},}}"
+#: Characters of a token; ``=`` only pads its end, elsewhere it parts a name from a value.
+_PART = r"A-Za-z0-9+/_.\-"
+_TOKEN = rf"[{_PART}]++(?:={{1,2}}(?![{_PART}=]))?"
+#: So many characters of each piece in front of a token are looked at.
+_REACH = 64
 _NAMES = r"(?i)(token|secret|passw|passphrase|credential|api.?key|access.?key|private.?key|auth)"
 FEATURES = ("n_chars", "digit_share", "upper_share", "class_changes", "hex_only", "vowel_changes", "distinct_share",
             "dictionary_share", "path_marks", "named_before", "assigned", "quoted")
 
 
 def secret_candidates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, word_at, candidate, before, word)`` for each word that holds a long token.
+    """``(doc_id, content, word_at, token_at, candidate, before)`` for each long token.
 
-    ``before`` are the two words in front of it, ``word_at`` its place among the words.
+    ``word_at`` is the place of its word in the text and ``token_at`` its place among the
+    tokens of that word.  ``before`` is what leads up to it: the two tokens or words in front
+    and the marks between, such as ``"api_key":"``.
     """
 
+    def located(item: Column, tokens: Column) -> Column:
+        parts = F.regexp_extract_all(item["word"], F.lit(rf"[^{_PART}]*+{_TOKEN}"), F.lit(0))
+        ahead = F.array(*[F.concat(F.coalesce(F.get(tokens, item["at"] - back), F.lit("")), F.lit(" ")) for back in (2, 1)])
+        return let(F.concat(ahead, parts), lambda run: F.transform(F.slice(run, 3, F.size(run)), lambda part, at: F.struct(
+            item["at"].alias("word_at"), at.alias("token_at"), F.regexp_extract(part, _TOKEN, 0).alias("candidate"),
+            F.concat(F.right(F.get(run, at), F.lit(_REACH)), F.right(F.get(run, at + 1), F.lit(_REACH)),
+                     F.right(F.regexp_extract(part, rf"^[^{_PART}]*", 0), F.lit(_REACH))).alias("before"))))
+
     def picked(tokens: Column) -> Column:
         marked = F.filter(F.transform(tokens, lambda word, at: F.struct(at.alias("at"), word.alias("word"))),
                           lambda item: F.length(item["word"]) >= MIN_LENGTH)
-        return F.transform(marked, lambda item: F.struct(
-            item["at"].alias("word_at"), item["word"].alias("word"),
-            F.regexp_extract(item["word"], _CANDIDATE, 0).alias("candidate"),
-            F.concat_ws(" ", F.get(tokens, item["at"] - 2), F.get(tokens, item["at"] - 1)).alias("before")))
+        return F.flatten(F.transform(marked, lambda item: located(item, tokens)))
 
-    return docs.select("doc_id", F.inline(let(words(F.col("text")), picked))).where("candidate != ''")
+    found = docs.select("doc_id", F.xxhash64("text").alias("content"), F.inline(let(words(F.col("text")), picked)))
+    return found.where(F.length("candidate") >= MIN_LENGTH)
 
 
 def common_words(docs: DataFrame, n: int = 300) -> list[str]:
@@ -66,23 +78,23 @@ def candidate_features(candidates: DataFrame, dictionary: list[str]) -> DataFram
         "vowel_changes": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         "distinct_share": F.size(F.array_distinct(F.split(text, ""))) / size, "dictionary_share": covered,
         "path_marks": share(r"[/.]"), "named_before": F.col("before").rlike(_NAMES).cast("double"),
-        "assigned": F.concat_ws(" ", "before", "word").rlike(r"[:=]\s*[\"']?[A-Za-z0-9+/]").cast("double"),
-        "quoted": F.col("word").rlike("[\"']").cast("double"),
+        "assigned": F.col("before").rlike(r"[:=]>?[\s\"'\\]*$").cast("double"),
+        "quoted": F.col("before").rlike("[\"']$").cast("double"),
     }
     return candidates.withColumns(made)
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, training_rows: int = 20_000, trees: int = 20,
                  min_probability: float = 0.5, seed: int = 5) -> DataFrame:
-    """``(doc_id, word_at, candidate, probability, is_secret)`` for every candidate in ``docs``.
+    """``(doc_id, word_at, token_at, candidate, probability, is_secret)`` for every candidate in ``docs``.
 
     ``findings(candidate, is_secret)`` are labelled findings.  Without them, candidates that
-    are assigned to a name such as ``token`` and hold digits stand in for confirmed secrets,
-    and candidates without such a name for refuted ones.  The forest is fitted on at most
-    about ``training_rows`` of each kind, picked by hash.  With labels of one kind only, their
-    share is every candidate's probability.  NULL and short texts have no candidates.
+    are assigned to a name such as ``token`` and hold digits stand in for confirmed secrets.  The forest is fitted on at most about ``training_rows`` of
+    each kind, picked by hash.  With labelled findings of one kind only, their share is every
+    candidate's probability.  NULL and short texts have no candidates.
     """
-    candidates = materialize(candidate_features(secret_candidates(docs), common_words(docs)))
+    dictionary = common_words(docs)
+    candidates = materialize(candidate_features(secret_candidates(docs), dictionary))
     if findings is None:
         named = (F.col("named_before") == 1) & (F.col("assigned") == 1)
         labelled = candidates.withColumn("label", (named & (F.col("digit_share") > 0)).cast("double"))
@@ -91,11 +103,11 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, training_ro
             F.max(F.col("is_secret").cast("double")).alias("label"))
         labelled = candidates.join(known, "candidate")
     sizes = {row["label"]: row["n"] for row in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    columns = ["doc_id", "word_at", "candidate", "probability", (F.col("probability") >= min_probability).alias("is_secret")]
+    part = F.when(F.col("label") == 1, max(1, sizes.get(1.0, 0) // training_rows)).otherwise(max(1, sizes.get(0.0, 0) // training_rows))
+    picked = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "word_at", "token_at"), part) == 0)
+    columns = ["doc_id", "word_at", "token_at", "candidate", "probability", (F.col("probability") >= min_probability).alias("is_secret")]
     if len(sizes) < 2:
         return candidates.withColumn("probability", F.lit(float(next(iter(sizes), 0.0)))).select(*columns)
-    part = F.when(F.col("label") == 1, max(1, sizes[1.0] // training_rows)).otherwise(max(1, sizes[0.0] // training_rows))
-    picked = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "word_at"), part) == 0)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, labelCol="label", probabilityCol="chances")
     fitted = forest.fit(vectors.transform(picked).select("features", "label"))

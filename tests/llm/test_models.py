@@ -12,7 +12,7 @@ import corpus_pipeline
 from featurelake.llm.language import detect_languages
 from featurelake.llm.mixture import mix_sources, take_mixture
 from featurelake.llm.queries import piece_model_path
-from featurelake.llm.secrets import scan_secrets
+from featurelake.llm.secrets import scan_secrets, secret_candidates
 from featurelake.llm.sentencepiece import decode_texts, encode_texts, piece_model
 from featurelake.llm.url_reputation import filter_urls
 from tests.llm.rows import documents, prose, texts
@@ -90,6 +90,14 @@ def test_secrets_of_unseen_documents(spark):
     assert scan_secrets(documents(spark, [None, ""]), labels).count() == 0
 
 
+def test_every_long_token_of_a_word_is_a_candidate(spark):
+    a, b, c = "4f9a" * 8, "Zx81" * 6, "q7Lm" * 5 + "=="  # made up for the test
+    rows = [f'{{"id":"{a}","secret":"{b}"}}', f"{a}:{b},{c}", f"http://h.example.org?id={a}&token={b}"]
+    found = secret_candidates(documents(spark, rows)).orderBy("doc_id", "token_at").collect()
+    assert [(r.doc_id, r.candidate) for r in found if "example" not in r.candidate] == [(0, a), (0, b), (1, a), (1, b), (1, c), (2, a), (2, b)]
+    assert found[1].before.endswith('"secret":"') and len({(r.doc_id, r.word_at, r.token_at) for r in found}) == len(found)
+
+
 def test_urls_follow_rules_and_then_the_reputation_of_their_host(spark):
     rows = [("HTTP://A.Example.ORG/es/1?q", 0), ("x://example.org/en/12#a", 0), ("x://example.org/de", 0), ("x://b.com/de/", 0),
             ("x://com/fr/x/://y", 1), ("x://notexample.org", 0), ("nothing", None), (None, None), ("x://?a", None), ("x://h.net\n/p", None)]
