@@ -90,6 +90,18 @@ def test_secrets_of_unseen_documents(spark):
     assert scan_secrets(documents(spark, [None, ""]), labels).count() == 0
 
 
+def test_secrets_are_found_without_labels_named_or_not(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    forms = ["API_KEY={}", '{{"api_key":"{}"}}', "we saw {} there", 'token = "{}"']
+    keys = ["".join(rng.choices(letters if i % 2 else "0123456789abcdef", k=40)) for i in range(80)]  # made up for the test
+    rows = [f"{prose(i, 20)} " + forms[i // 2 % 4].format(key) for i, key in enumerate(keys)]
+    paths = [f"/report/{'/'.join(rng.choices(['folder', 'index', 'minutes', 'summary'], k=3))}/page" for _ in range(80)]
+    found = {r.candidate: r.is_secret for r in scan_secrets(documents(spark, rows + [f"see {path} {i}" for i, path in enumerate(paths)])).collect()}
+    assert sum(found[key] for key in keys) >= 76
+    assert sum(found[path] for path in set(paths)) <= 0.05 * len(set(paths))
+
+
 def test_every_long_token_of_a_word_is_a_candidate(spark):
     a, b, c = "4f9a" * 8, "Zx81" * 6, "q7Lm" * 5 + "=="  # made up for the test
     rows = [f'{{"id":"{a}","secret":"{b}"}}', f"{a}:{b},{c}", f"http://h.example.org?id={a}&token={b}"]
