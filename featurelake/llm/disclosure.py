@@ -2,7 +2,8 @@
 
 A term discloses an identifier when knowing the term removes most of the uncertainty about
 it: their pointwise mutual information over the corpus comes close to the identifier's own
-information content.  Such terms are generalised along with the identifiers.
+information content.  Such terms are generalised along with the identifiers, wherever they
+stand in a document that holds the identifier.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(rf"[^\W\d_]{{{TERM_LETTERS},}}")
+#: What parts the terms of a text, in Java's notation.
+_NO_TERM = r"[^\p{L}\p{Nl}\p{No}]+"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,63 +72,77 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int) -> list[dict]:
-    """Terms within ``reach`` characters of an identifier on its line, outside all identifiers."""
-    near = []
-    for start, _, end in spans:
-        left = max(text.rfind("\n", 0, start) + 1, start - reach)
-        right = text.find("\n", end, end + reach)
-        for term in _TERM.finditer(text, left, right if right >= 0 else min(len(text), end + reach)):
-            cut = term.start() == left > 0 and text[left - 1].isalpha() or term.end() == end + reach
-            if not cut and not any(a < term.end() and term.start() < b for a, _, b in spans):
-                near.append({"entity": text[start:end].lower(), "term": term[0].lower(), "start": term.start(), "end": term.end()})
-    return near
+def outer_terms(text: str, spans: list[tuple[int, int, int]]) -> dict[str, list[dict]]:
+    """Lower-case terms of a text and where they stand, outside its identifiers."""
+    found: dict[str, list[dict]] = {}
+    at = 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        for term in _TERM.finditer(text, at, max(at, start)):
+            found.setdefault(term[0].lower(), []).append({"start": term.start(), "kind": KINDS.index("term"), "end": term.end()})
+        at = max(at, end)
+    return found
 
 
-_FOUND = "spans array<struct<start:int,kind:int,end:int>>, near array<struct<entity:string,term:string,start:int,end:int>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+_TERMS = pa.list_(pa.struct([("term", pa.string()), ("at", _SPANS)]))
+_FOUND = ("spans array<struct<start:int,kind:int,end:int>>, entities array<string>, "
+          "terms array<struct<term:string,at:array<struct<start:int,kind:int,end:int>>>>")
 
 
-def _scan(reach: int):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                spans = identifiers(text)
-                rows.append({"spans": [{"start": a, "kind": kind, "end": b} for a, kind, b in spans],
-                             "near": nearby_terms(text, spans, reach)})
-            span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-            term = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("content"), pa.array([r["spans"] for r in rows], pa.list_(span)),
-                 pa.array([r["near"] for r in rows], pa.list_(term))], ["doc_id", "content", "spans", "near"])
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identifiers of each text and, where there are any, its terms."""
+    for batch in batches:
+        spans, entities, terms = [], [], []
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            found = identifiers(text)
+            spans.append([{"start": a, "kind": kind, "end": b} for a, kind, b in found])
+            entities.append(sorted({text[a:b].lower() for a, _, b in found}))
+            terms.append([{"term": term, "at": at} for term, at in outer_terms(text, found).items()] if found else [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("content"), pa.array(spans, _SPANS), pa.array(entities, pa.list_(pa.string())),
+             pa.array(terms, _TERMS)], ["doc_id", "content", "spans", "entities", "terms"])
 
-    return scan
 
+def term_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``(term, n_term)``: in how many different texts each term stands.
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, support: int) -> DataFrame:
-    """``(entity, term)`` pairs where the term discloses the entity.
+    Copies of a text share the weight of one, so only the keys of repeated texts are joined.
+    """
+    copies = materialize(found.groupBy("content").agg((1 / F.count("*")).alias("weight")).where("weight < 1"))
+    terms = F.array_distinct(F.transform(F.split("text", _NO_TERM), lambda term: F.lower(term)))
+    rows = docs.join(copies, "content", "left").select(F.coalesce("weight", F.lit(1.0)).alias("weight"), F.explode(terms).alias("term"))
+    return rows.where(F.length("term") >= TERM_LETTERS).groupBy("term").agg(F.round(F.sum("weight")).cast("long").alias("n_term"))
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, share: float) -> DataFrame:
+    """``(content, extra)``: spans of the terms that disclose an identifier of the same text.
 
-    With document counts ``n``, a pair discloses when ``log(n_both * N / (n_term * n_entity))``
-    is at least ``share`` of ``log(N / n_entity)``.  Documents with the same text count once,
-    and a pair needs ``support`` of them.
+    With counts ``n`` of different texts, a pair discloses when
+    ``log(n_both * N / (n_term * n_entity))`` is at least ``share`` of ``log(N / n_entity)``.
+    A pair needs three texts.
     """
-    texts = found.dropDuplicates(["content"])
-    total = texts.count()
-    pairs = texts.select("content", F.inline("near")).select("content", "entity", "term").distinct()
-    both = pairs.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= support)
-    both = materialize(both)
-    entities = pairs.select("content", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    wanted = materialize(both.select("term").distinct())
-    words = docs.select("content", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+"))).alias("term"))
-    terms = words.join(wanted, "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    information = F.log(total / F.col("n_entity"))
-    shared = F.log(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
-    return both.join(entities, "entity").join(terms, "term").where(
-        (information > 0) & (shared >= share * information)).select("entity", "term")
-
-
-def find_personal_data(docs: DataFrame, share: float = 0.9, support: int = 3, reach: int = 80) -> DataFrame:
+    total = found.select("content").distinct().count()
+
+    def discloses(both: Column) -> Column:
+        information = F.log(total / F.col("n_entity"))
+        shared = F.log(both * total / (F.col("n_term") * F.col("n_entity")))
+        return (information > 0) & (shared >= share * information)
+
+    entities = found.select("content", F.explode("entities").alias("entity")).distinct()
+    # Identifiers that stand in the same texts meet every term equally often, so they count as one group.
+    groups = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("content")).alias("group"))
+    members = materialize(entities.join(groups, "entity").select("content", "group", "n_entity").distinct())
+    widest = members.agg(F.max("n_entity")).first()[0] or 0
+    rare = term_counts(docs, found).where(F.col("n_term") <= 1.001 * widest ** share * total ** (1 - share))
+    terms = found.where(F.size("entities") > 0).dropDuplicates(["content"]).select("content", F.inline("terms"))
+    pairs = materialize(terms.join(rare, "term").join(members, "content").where(discloses(F.least("n_term", "n_entity"))))
+    key = ["group", "n_entity", "term", "n_term"]
+    telling = pairs.groupBy(*key).agg(F.count("*").alias("both")).where(discloses(F.col("both")) & (F.col("both") >= 3)).select(*key)
+    return pairs.join(telling, key).groupBy("content").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("extra"))
+
+
+def find_personal_data(docs: DataFrame, share: float = 0.9) -> DataFrame:
     """``(doc_id, content, spans)``: identifiers and disclosing terms of every text.
 
     ``spans`` holds ``start, kind, end`` in code points, ``kind`` as an index into ``KINDS``.
@@ -133,12 +150,8 @@ def find_personal_data(docs: DataFrame, share: float = 0.9, support: int = 3, re
     get the same spans.
     """
     read = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
-    found = materialize(read.mapInArrow(_scan(reach), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content long, {_FOUND}"))
-    telling = materialize(disclosing_terms(read, found, share, support))
-    extra = (
-        found.dropDuplicates(["content"]).select("content", F.inline("near")).join(telling, ["entity", "term"])
-        .groupBy("content").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("extra"))
-    )
+    found = materialize(read.mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content long, {_FOUND}"))
+    extra = disclosing_terms(read, found, share)
     return found.join(materialize(extra), "content", "left").select(
         "doc_id", "content", F.when(F.col("extra").isNull(), F.col("spans")).otherwise(
             F.array_sort(F.concat("spans", "extra"))).alias("spans"))
@@ -150,13 +163,13 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, share: float = 0.9, support: int = 3) -> DataFrame:
+def redact(docs: DataFrame, share: float = 0.9) -> DataFrame:
     """``docs`` with each span of its text replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one replacement, named for the first of them.  NULL texts stay
     NULL and texts without spans stay as they are.
     """
-    found = find_personal_data(docs, share, support).where(F.size("spans") > 0)
+    found = find_personal_data(docs, share).where(F.size("spans") > 0)
     spans = materialize(found.select("content", "spans").dropDuplicates(["content"]).withColumnsRenamed(
         {"content": "_content", "spans": "_spans"}))
     labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])

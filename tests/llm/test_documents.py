@@ -83,6 +83,13 @@ def test_terms_that_give_an_identifier_away(spark):
     assert redact(docs.limit(0)).count() == 0
 
 
+def test_disclosing_terms_go_wherever_they_stand_in_the_document(spark):
+    rows = [f"Zebulon\n{prose(i, 60)}\nplease write to zeb@mail.example.org\n{prose(i + 9, 60)} zebulon {i}" for i in range(6)]  # made up for the test
+    rows += [f"{prose(i, 20)} please write to someone {i}" for i in range(50, 90)]
+    clean = {r.doc_id: r.text for r in redact(documents(spark, rows)).collect()}
+    assert all(clean[i] == rows[i].replace("Zebulon", "[TERM]").replace("zebulon", "[TERM]").replace("zeb@mail.example.org", "[EMAIL]") for i in range(6))
+
+
 def plain_removal(rows: list[str | None]) -> dict[int, tuple]:
     seen, out = set(), {}
     for i, text in enumerate(rows):
