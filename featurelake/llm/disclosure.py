@@ -119,14 +119,15 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float) -> DataFra
     """``(content, extra)``: spans of the terms that disclose an identifier of the same text.
 
     With counts ``n`` of different texts, a pair discloses when
-    ``log(n_both * N / (n_term * n_entity))`` is at least ``share`` of ``log(N / n_entity)``.
-    A pair needs three texts.
+    ``log(n_both * N / ((n_term + 1) * n_entity))`` is at least ``share`` of ``log(N / n_entity)``.
+    The added text stands for one not seen yet that has the term alone: it keeps chance
+    meetings in small collections apart from terms that point to one identifier among many.
     """
     total = found.select("content").distinct().count()
 
     def discloses(both: Column) -> Column:
         information = F.log(total / F.col("n_entity"))
-        shared = F.log(both * total / (F.col("n_term") * F.col("n_entity")))
+        shared = F.log(both * total / ((F.col("n_term") + 1) * F.col("n_entity")))
         return (information > 0) & (shared >= share * information)
 
     entities = found.select("content", F.explode("entities").alias("entity")).distinct()
@@ -134,11 +135,11 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float) -> DataFra
     groups = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("content")).alias("group"))
     members = materialize(entities.join(groups, "entity").select("content", "group", "n_entity").distinct())
     widest = members.agg(F.max("n_entity")).first()[0] or 0
-    rare = term_counts(docs, found).where(F.col("n_term") <= 1.001 * widest ** share * total ** (1 - share))
+    rare = term_counts(docs, found).where(F.col("n_term") + 1 <= 1.001 * widest ** share * total ** (1 - share))
     terms = found.where(F.size("entities") > 0).dropDuplicates(["content"]).select("content", F.inline("terms"))
     pairs = materialize(terms.join(rare, "term").join(members, "content").where(discloses(F.least("n_term", "n_entity"))))
     key = ["group", "n_entity", "term", "n_term"]
-    telling = pairs.groupBy(*key).agg(F.count("*").alias("both")).where(discloses(F.col("both")) & (F.col("both") >= 3)).select(*key)
+    telling = pairs.groupBy(*key).agg(F.count("*").alias("both")).where(discloses(F.col("both"))).select(*key)
     return pairs.join(telling, key).groupBy("content").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("extra"))
 
 

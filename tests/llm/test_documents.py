@@ -83,6 +83,13 @@ def test_terms_that_give_an_identifier_away(spark):
     assert redact(docs.limit(0)).count() == 0
 
 
+def test_terms_disclose_identifiers_that_stand_in_one_text(spark):
+    rows = [f"{prose(i, 20)} please write to someone {i}" for i in range(1500)]
+    rows[7] += " Quillon at quill@mail.example.org"  # made up for the test
+    found = {r.doc_id: {rows[r.doc_id][s.start:s.end] for s in r.spans} for r in find_personal_data(documents(spark, rows + rows[7:8] * 3)).where("doc_id < 1500").collect()}
+    assert found.pop(7) == {"Quillon", "quill@mail.example.org"} and not any(found.values())
+
+
 def test_disclosing_terms_go_wherever_they_stand_in_the_document(spark):
     rows = [f"Zebulon\n{prose(i, 60)}\nplease write to zeb@mail.example.org\n{prose(i + 9, 60)} zebulon {i}" for i in range(6)]  # made up for the test
     rows += [f"{prose(i, 20)} please write to someone {i}" for i in range(50, 90)]
