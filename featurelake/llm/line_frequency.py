@@ -76,26 +76,24 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACE))), "[0-9]+", "0"))
 
 
-def frequent_lines(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10) -> DataFrame:
-    """``(host, line, first_id)`` of lines in over ``max_share`` of a host's documents.
+def frequent_lines(docs: DataFrame, max_documents: int = 10) -> DataFrame:
+    """``(host, line, first_id)`` of lines in over ``max_documents`` documents of a host.
 
     Documents count as distinct when their texts differ, so copies do not make their own
-    lines frequent.  ``min_documents`` is the least count that can be too many.
+    lines frequent.  The limit is the same for every host, however many documents it has.
     """
     base = docs.select(F.coalesce("source", F.lit("")).alias("host"), "doc_id", F.xxhash64("text").alias("content"), "text")
-    hosts = base.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     lines = base.select("host", "content", "doc_id", F.explode(F.array_distinct(
         F.transform(F.split("text", "\n"), _line_key))).alias("line")).where(F.col("line") != F.xxhash64(F.lit("")))
-    counts = (
+    return (
         lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("first_id"))
         .groupBy("host", "line").agg(F.count("*").alias("found"), F.min("first_id").alias("first_id"))
-        .where(F.col("found") > min_documents)
+        .where(F.col("found") > max_documents).select("host", "line", "first_id")
     )
-    return counts.join(hosts, "host").where(F.col("found") > max_share * F.col("documents")).select("host", "line", "first_id")
 
 
-def line_frequency_filter(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10,
-                          min_words: int = 10, max_repeat_percent: int = 20, min_left: float = 0.3) -> DataFrame:
+def line_frequency_filter(docs: DataFrame, max_documents: int = 10, min_words: int = 10,
+                          max_repeat_percent: int = 20, min_left: float = 0.3) -> DataFrame:
     """``docs`` with text counters, the text without frequent lines, and a verdict.
 
     Adds the fields of ``text_counts``, ``base_failed`` (under ``min_words`` words, or more
@@ -106,7 +104,7 @@ def line_frequency_filter(docs: DataFrame, max_share: float = 0.1, min_documents
     NULL and empty texts fail for want of words; documents without a source count as one
     host; repeated rows get the same verdict; input columns of these names are replaced.
     """
-    frequent = materialize(frequent_lines(docs, max_share, min_documents))
+    frequent = materialize(frequent_lines(docs, max_documents))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("content"), F.coalesce("source", F.lit("")).alias("host"),
                         F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     removed = (

@@ -42,6 +42,15 @@ def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spa
     assert line_frequency_filter(docs.limit(0)).count() == 0
 
 
+def test_the_limit_of_a_line_does_not_grow_with_its_host(spark):
+    footer = "All rights reserved by the publisher of this page"
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [prose(i, 40).translate(letters) + (f"\n{footer}" if i < 24 else "") for i in range(400)]
+    docs = documents(spark, rows).withColumn("source", F.when((F.col("doc_id") < 12), "small").otherwise("hot"))
+    found = {r.doc_id: r.clean_text for r in line_frequency_filter(docs).collect()}
+    assert {i for i in found if footer in found[i]} == {0, 12}
+
+
 def plain_identifiers(text: str) -> list[tuple[int, int, int]]:
     def luhn(digits: str) -> bool:
         total = 0
