@@ -20,8 +20,8 @@ from featurelake.llm.url_reputation import url_host
 from featurelake.sinks.tables import materialize
 
 TRIGRAMS = 1 << 15
-#: Labelled texts the trigram model is fitted on, at about this many.
-TRAINING_TEXTS = 4000
+#: Different labelled texts of each language that the trigram model is fitted on, at about this many.
+TRAINING_TEXTS = 1000
 #: Trigrams overlap, so a long text counts as this many independent ones at most.
 TEXT_WEIGHT = 50
 _HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
@@ -41,11 +41,14 @@ def visible(html: bytes) -> bytes:
 def fit_trigrams(texts: DataFrame, rows: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities per trigram slot, from ``texts(text, lang)``.
 
-    About ``rows`` texts are used, picked by hash.
+    Every labelled language is known.  Of each, all different texts are used if there are under
+    twice ``rows``, and else about ``rows`` to twice as many, picked by hash.
     """
-    labelled = texts.where("text IS NOT NULL AND lang IS NOT NULL")
-    part = max(1, labelled.count() // rows)
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(part)) == 0)
+    labelled = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("content"))
+    sizes = materialize(labelled.select("lang", "content").distinct().groupBy("lang").agg(
+        F.greatest(F.lit(1), F.floor(F.count("*") / rows)).alias("part")))
+    langs = sorted(row["lang"] for row in sizes.select("lang").collect())
+    picked = labelled.join(F.broadcast(sizes), "lang").where(F.pmod("content", "part") == 0).groupBy("lang", "content").agg(F.min("text").alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -59,7 +62,6 @@ def fit_trigrams(texts: DataFrame, rows: int = TRAINING_TEXTS) -> tuple[list[str
 
     sums = picked.select("text", "lang").mapInPandas(count, "lang string, slot int, n long")
     table = sums.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()  # languages x TRIGRAMS rows at most
-    langs = sorted(table["lang"].unique())
     counts = np.full((len(langs), TRIGRAMS), 0.5)
     counts[table["lang"].map({lang: i for i, lang in enumerate(langs)}).to_numpy(dtype=int), table["slot"].to_numpy(dtype=int)] += table["n"]
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True))

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from featurelake.llm.language import detect_languages
+from featurelake.llm.language import detect_languages, fit_trigrams
 from featurelake.llm.mixture import mix_sources, take_mixture
 from featurelake.llm.queries import piece_model_path
 from featurelake.llm.secrets import scan_secrets, secret_candidates
@@ -77,6 +77,13 @@ def test_languages_of_unseen_pages(spark):
     assert {r.language for r in detect_languages(table, labelled.limit(0)).collect()} == {None}
 
 
+def test_rare_languages_are_known_and_copies_count_once(spark):
+    rows = [(prose(i, 20), "aa") for i in range(300)] + [("kvarn stolp grunt", "bb"), ("", "cc")]
+    langs, model = fit_trigrams(spark.createDataFrame(rows, "text string, lang string"), rows=5)
+    again, same = fit_trigrams(spark.createDataFrame(rows + rows[-2:] * 50, "text string, lang string"), rows=5)
+    assert langs == again == ["aa", "bb", "cc"] and (model == same).all()
+
+
 def test_secrets_of_unseen_documents(spark):
     rng = random.Random(3)
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
