@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelake.llm.centroids import cluster_vectors
 from featurelake.llm.disclosure import KINDS, find_personal_data, written
+from featurelake.llm.filter_audit import audit_filters
 from featurelake.llm.language import detect_languages
 from featurelake.llm.line_frequency import line_frequency_filter
 from featurelake.llm.mixture import mix_sources
@@ -17,6 +19,8 @@ from featurelake.llm.sentencepiece import decode_texts, encode_texts
 from featurelake.llm.simhash import simhash_near_dedup
 from featurelake.llm.url_reputation import filter_urls
 from featurelake.llm.vector_dedup import embedding_near_dedup
+from featurelake.llm.web_archive import read_packages, write_packages
+from featurelake.sinks.tables import scratch_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -106,3 +110,32 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the digest of what stays."""
     return remove_repeated_passages(_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as a record of a packaged web archive, read back from the packages."""
+    packages = write_packages(_table(spark, sf_dir, "pages"), scratch_folder(spark, "packages"))
+    page = {name: F.substring_index(name, ":", -1).try_cast("bigint") for name in ("record_id", "refers_to")}
+    return read_packages(packages).select(
+        page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid and how tight the clusters are."""
+    centroid = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return cluster_vectors(_table(spark, sf_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+#: When a document fails each of the audited filters.
+AUDITED_FILTERS = {
+    "A": "n_words < 50",
+    "B": "100L * n_distinct < 65L * n_words",
+    "C": "100L * n_capitals > 5L * n_points",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What short, repetitive, shouting, symbol and copy filters remove from each source, in every order."""
+    return audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), AUDITED_FILTERS, copies="E")
