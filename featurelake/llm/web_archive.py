@@ -33,6 +33,8 @@ from featurelake.sinks.tables import materialize
 PACKAGE_BYTES = 1 << 30
 #: Least bytes of neighbouring records that are read together.
 SPAN_BYTES = 4 << 20
+#: Archive bytes that one task reads, where there is enough for all cores.
+TASK_BYTES = 128 << 20
 #: Payload bytes that a reader hands on at a time.
 BATCH_BYTES = 8 << 20
 
@@ -343,7 +345,12 @@ def read_packages(packages: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFram
     index are read from end to end by one task each.  Compressed WARC members cannot be read
     by range and end the job.  Paths that repeat are read again, and no paths give no rows.
     """
-    ship_package(packages.sparkSession)
-    spans = packages.where("path IS NOT NULL").select("path").mapInArrow(_spans(span_bytes), "path string, member string, start long, end long")
-    return spans.repartition(F.xxhash64("path", "start")).mapInArrow(
+    spark = packages.sparkSession
+    ship_package(spark)
+    spans = materialize(packages.where("path IS NOT NULL").select("path").mapInArrow(
+        _spans(span_bytes), "path string, member string, start long, end long"))
+    n, size = spans.agg(F.count("*"), F.coalesce(F.sum(F.col("end") - F.col("start")), F.lit(0))).first()
+    # The rows say little about the work behind them, so the number of tasks follows the bytes to read.
+    tasks = max(1, min(n, spark.sparkContext.defaultParallelism), size // TASK_BYTES)
+    return spans.repartition(tasks).mapInArrow(
         _records, "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, payload_bytes long, payload binary")
