@@ -4,8 +4,8 @@ from featurelake.functions.json import (
     coordinate,
     feature_schema,
     is_json_object,
-    object_probe,
-    parse_feature,
+    own_number_text,
+    parse_object,
     payload_kind,
     with_parsed,
 )
@@ -19,8 +19,8 @@ __all__ = [
     "feature_schema",
     "is_json_object",
     "nfc",
-    "object_probe",
-    "parse_feature",
+    "own_number_text",
+    "parse_object",
     "payload_kind",
     "with_parsed",
 ]

@@ -1,27 +1,32 @@
-"""JSON expressions for raw feature payloads.
-
-A payload is parsed once with ``from_json`` into a struct whose leaves are all strings, so a
-JSON number keeps its decimal text and a JSON null becomes NULL.  Text that is not a JSON
-object (truncated text, ``null``, arrays, scalars, '') gives NULL in every field, while a
-valid object keeps the fields that do convert.  Whether a payload is a JSON object at all is
-a separate, cheaper probe (a schema holding only the corrupt-record column), used only by
-the reports that need the distinction.  Jackson's lenient mode accepts bare ``NaN`` tokens,
-which come back as the quoted text ``"NaN"`` and are mapped to the double NaN here.
+"""JSON expressions for raw feature payloads and page bodies.
+
+``parse_object`` is the one parser for both.  It reads a text into a struct whose leaves are all
+strings, so that a JSON number keeps its decimal text and a JSON null becomes NULL.  Text that
+is anything but exactly one JSON object (truncated text, ``null``, arrays, an object followed
+by more text, '') gives NULL, while a valid object keeps the fields that do convert.  Jackson's
+lenient mode accepts bare ``NaN`` tokens, which come back as the quoted text ``"NaN"`` and are
+mapped to the double NaN here.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-CORRUPT = "_corrupt_record"
+# Name of the object that is put behind a text to see where its own value ends.
+_END = "_end_of_text"
 
 # Text that Jackson writes for the non-numeric number tokens it accepts.
 _NON_NUMERIC = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
-# Decimal numbers and NaN; a cast alone also takes suffixes, hexadecimal and infinity.
-_DECIMAL = r"(?i)^[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan)[\x00-\x20]*$"
+# Decimal numbers and NaN; a cast alone also takes suffixes, hexadecimal, infinity and other spellings of NaN.
+_DECIMAL = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$|^NaN$"
+
+# How the parser writes any number with a fraction or an exponent.
+_REWRITTEN = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 
 
 def feature_schema(attributes, coordinates) -> StructType:
@@ -36,25 +41,34 @@ def feature_schema(attributes, coordinates) -> StructType:
     )
 
 
-def object_text(text: Column) -> Column:
-    """``text`` if it ends as a JSON object does, else NULL: the parser itself ignores what follows an object."""
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
-
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is exactly one JSON object, else NULL.
 
-def parse_feature(payload: Column, schema: StructType) -> Column:
-    """One parse of the payload; fields are read from the returned struct."""
-    return F.from_json(object_text(payload), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    The parser stops at the end of the first value it meets.  The text is therefore read as the
+    first of two elements of an array: only if the known second one follows it directly, the
+    text holds nothing else.
+    """
+    element = StructType([*schema.fields, StructField(_END, StringType())])
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), ArrayType(element), {"allowSingleQuotes": "false"})
+    whole = F.transform(F.array(both), lambda found: F.when((F.size(found) == 2) & (found[1][_END] == "1"), found[0]))
+    return whole[0]
 
 
-OBJECT_PROBE = StructType([StructField(CORRUPT, StringType())])
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object (bare NaN allowed)."""
+    return parse_object(text, StructType([])).isNotNull()
 
 
-def object_probe(payload: Column) -> Column:
-    """A parse that only records whether the payload is a JSON object (see ``is_json_object``).
+def own_number_text(payload: Column, name: str, value: Column) -> Column:
+    """``value`` of a member, with a number as the payload spells it.
 
-    With no fields to convert, no field-level mismatch can mark a valid object as corrupt.
+    The parser rewrites numbers with a fraction or an exponent by way of a double, which
+    shortens long ones.  Such a value is looked up in the payload: the last number under that
+    name that is the same double.
     """
-    return F.from_json(object_text(payload), OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    spelled = F.regexp_extract_all(payload, F.lit(rf'(?<!\\)"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda text: text.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(_REWRITTEN), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -68,11 +82,6 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when a parse with a corrupt-record column saw a JSON object (bare NaN allowed)."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-
-
 def coordinate(text: Column) -> Column:
     """A geometry value as double: decimal numbers and their strings convert, NaN stays NaN."""
     expr = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
@@ -81,11 +90,12 @@ def coordinate(text: Column) -> Column:
     return expr
 
 
-def payload_kind(payload: Column, probe: Column) -> Column:
+def payload_kind(payload: Column, is_object: Column) -> Column:
     """'object', 'empty' for '', 'not_object' for other valid JSON, else 'malformed'."""
+    other = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<variant>")) == 1
     return (
-        F.when(is_json_object(probe), F.lit("object"))
+        F.when(is_object, F.lit("object"))
         .when(payload == "", F.lit("empty"))
-        .when(F.try_parse_json(payload).isNotNull() & ~payload.rlike(r"^[\x00-\x20]*\{"), F.lit("not_object"))
+        .when(other & ~payload.rlike(r"^[\x00-\x20]*\{"), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.config import CHAPTERS, Product
-from featurelake.functions.json import coordinate, feature_schema, is_json_object, object_probe, parse_feature, with_parsed
+from featurelake.functions.json import coordinate, feature_schema, own_number_text, parse_object, with_parsed
 
 PARSED = "_parsed"
 
@@ -21,11 +21,11 @@ def flatten_features(df: DataFrame, product: Product = CHAPTERS, payload: str =
     """
     schema = feature_schema(product.attributes, product.coordinates)
     parsed = F.col(PARSED)
-    new_cols = [parsed["attributes"][src].alias(out) for out, src in product.attributes]
+    new_cols = [own_number_text(F.col(payload), src, parsed["attributes"][src]).alias(out) for out, src in product.attributes]
     new_cols += [coordinate(parsed["geometry"][src]).alias(out) for out, src in product.coordinates]
     if object_flag:
-        new_cols.append(is_json_object(object_probe(F.col(payload))).alias(object_flag))
-    return with_parsed(df, parse_feature(F.col(payload), schema), PARSED).select(*[F.col(c) for c in df.columns], *new_cols)
+        new_cols.append(parsed.isNotNull().alias(object_flag))
+    return with_parsed(df, parse_object(F.col(payload), schema), PARSED).select(*[F.col(c) for c in df.columns], *new_cols)
 
 
 def flattened_columns(product: Product = CHAPTERS) -> list[str]:

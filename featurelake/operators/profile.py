@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from featurelake.functions.json import CORRUPT, is_json_object, object_probe, payload_kind, with_parsed
+from featurelake.functions.json import is_json_object, parse_object, payload_kind, with_parsed
 from featurelake.functions.text import nfc
 from featurelake.operators.quality import rule_coordinates
 from featurelake.sinks.tables import materialize
@@ -132,9 +132,7 @@ def city_spelling_variants(flat: DataFrame) -> DataFrame:
     return per_city.withColumn("_n", n).where("_n > 1").select("chapter_id", "normalized", "city", "rows")
 
 
-_ATTRIBUTE_MAP = StructType(
-    [StructField(CORRUPT, StringType()), StructField("attributes", MapType(StringType(), StringType()))]
-)
+_ATTRIBUTE_MAP = StructType([StructField("attributes", MapType(StringType(), StringType()))])
 
 
 def attribute_key_drift(bronze: DataFrame) -> DataFrame:
@@ -142,7 +140,7 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
 
     A name repeated inside one payload counts once, with its last value.
     """
-    parsed = F.from_json("raw_payload", _ATTRIBUTE_MAP, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = parse_object(F.col("raw_payload"), _ATTRIBUTE_MAP)
     entries = F.map_entries(F.col("_p.attributes"))
     last_null = F.transform(
         F.array_distinct(F.map_keys(F.col("_p.attributes"))),
@@ -153,7 +151,7 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
     )
     rows = (
         with_parsed(bronze.select("ingest_date", "raw_payload"), parsed, "_p")
-        .where(is_json_object(F.col("_p")) & F.col("_p.attributes").isNotNull())
+        .where(F.col("_p.attributes").isNotNull())
         .select("ingest_date", F.explode(last_null).alias("a"))
     )
     return rows.groupBy(F.col("a.attribute").alias("attribute")).agg(
@@ -166,7 +164,7 @@ def attribute_key_drift(bronze: DataFrame) -> DataFrame:
 
 def parse_failures(bronze: DataFrame) -> DataFrame:
     """Rows whose payload is not a JSON object, with the kind of failure."""
-    rows = with_parsed(bronze.select("run_id", "ingest_date", "raw_payload"), object_probe(F.col("raw_payload")), "_p")
+    rows = with_parsed(bronze.select("run_id", "ingest_date", "raw_payload"), is_json_object(F.col("raw_payload")), "_p")
     kind = payload_kind(F.col("raw_payload"), F.col("_p"))
     return rows.select("run_id", "ingest_date", "raw_payload", kind.alias("kind")).where(F.col("kind") != "object")
 

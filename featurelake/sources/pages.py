@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from featurelake.functions.json import is_json_object, object_probe, object_text, with_parsed
+from featurelake.functions.json import parse_object, with_parsed
 from featurelake.sources.bronze import LANDED_SCHEMA
 from featurelake.sinks.tables import materialize
 
@@ -58,7 +58,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_body(body: Column) -> Column:
     """The members of a page that matter; a ``features`` member that is no array reads as NULL."""
-    return F.from_json(object_text(body), _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+    return parse_object(body, _BODY_SCHEMA)
 
 
 def feature_texts(body: Column, features: Column) -> Column:
@@ -80,13 +80,13 @@ def _page_facts(pages: DataFrame) -> DataFrame:
     The body is dropped here; a hash of the record stands for it, to break ties between
     differing repeats and to find the body again when its features land.
     """
-    b = parse_body(F.col("body"))
-    is_object = is_json_object(object_probe(F.col("body")))
+    b = F.col("_b")
+    is_object = b.isNotNull()
     has_error = is_object & (
         b["error"].isNotNull() | F.coalesce(F.array_contains(F.json_object_keys("body"), "error"), F.lit(False))
     )
     ok = F.col("http_status") == 200
-    return pages.select(
+    return with_parsed(pages, parse_body(F.col("body")), "_b").select(
         "scan_id",
         "source_url",
         "where_clause",

@@ -7,6 +7,7 @@ import math
 import pytest
 
 from featurelake.operators.merge import gold_projection
+from featurelake.operators.profile import attribute_key_drift, parse_failures
 from featurelake.plans import refine
 from tests.rows import bronze, feature
 
@@ -142,3 +143,31 @@ def test_object_with_non_object_attributes_keeps_its_geometry(spark):
     # A made-up payload whose attributes member is an array.
     flat = refine.flattened(bronze(spark, ['{"attributes": [1], "geometry": {"x": 1, "y": 2}}']), object_flag="obj").collect()[0]
     assert flat.chapter_id is None and (flat.longitude, flat.latitude) == (1.0, 2.0) and flat.obj
+
+
+# Deliberately broken texts around a sound feature, made up for the test.
+@pytest.mark.parametrize("broken", ["@ zz }", "@ @", "@,@", "@}", "[@]", "@],[@", "x@", '"@', "{'a': 1}"])
+def test_only_a_whole_object_is_a_feature(spark, broken):
+    text = broken.replace("@", feature())
+    rows = bronze(spark, [text])
+    flat = refine.flattened(rows, object_flag="obj").collect()[0]
+    assert not flat.obj and all(flat[c] is None for c in ("chapter_id", "city", "source_object_id", "longitude", "latitude"))
+    assert [r.kind for r in parse_failures(rows).collect()] == ["not_object" if broken == "[@]" else "malformed"]
+    assert attribute_key_drift(rows).count() == 0
+
+
+def test_blank_space_around_an_object_is_allowed(spark):
+    assert one(spark, f" \n{feature()}\r\n").dq_status == "OK"
+
+
+def test_numbers_keep_their_own_text(spark):
+    # Made-up identifiers that a double cannot hold or spells differently.
+    attributes = '"ChapterID": 12345678901234567890.10, "OBJECTID": 1.50e2, "City": "2.50", "University_Chapter": 7, "State": "\\"City\\": 2.5"'
+    flat = refine.flattened(bronze(spark, [f'{{"attributes": {{{attributes}}}, "geometry": {{}}}}'])).collect()[0]
+    assert (flat.chapter_id, flat.source_object_id, flat.city, flat.chapter_name) == ("12345678901234567890.10", "1.50e2", "2.50", "7")
+
+
+@pytest.mark.parametrize(("text", "value"), [('"nan"', None), ('"NAN"', None), ('"NaN"', math.nan), ("NaN", math.nan), ('" 1.5 "', 1.5), ('"1e2"', 100.0), ('"1.5f"', None)])
+def test_coordinate_texts(spark, text, value):
+    flat = refine.flattened(bronze(spark, [f'{{"attributes": {{}}, "geometry": {{"x": {text}}}}}'])).collect()[0]
+    assert flat.longitude == value or (value is not None and math.isnan(value) and math.isnan(flat.longitude))
