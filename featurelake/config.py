@@ -40,6 +40,8 @@ class Product:
     silver_layer: str = "silver"
     gold_layer: str = "gold"
     partition_by: tuple[str, ...] = ("ingest_date",)
+    # Hash buckets of the keyed tables: a merge rewrites the buckets that its keys fall into.
+    buckets: int = 16
     # Records per request of a fetch scan.
     page_size: int = 1000
 

@@ -41,10 +41,12 @@ class IncrementalRefine:
         if self.is_applied(batch_id):
             return False
         fresh = in_scope(bronze_batch, self.lake.product).select(*LATEST_COLUMNS)
-        current = self.state()
-        candidates = fresh if current is None else current.select(*LATEST_COLUMNS).unionByName(fresh)
-        winners = latest_per_key(candidates, [self.lake.product.key]).select(*LATEST_COLUMNS)
-        self.lake.replace_snapshot(winners, self.state_table)
+        key = self.lake.product.key
+        winners = latest_per_key(fresh, [key]).select(*LATEST_COLUMNS)
+        if self.state() is None:
+            self.lake.replace_snapshot(winners, self.state_table, keyed=True)
+        else:
+            self.lake.merge_snapshot(winners, self.state_table, lambda state, new: latest_per_key(state.unionByName(new), [key]))
         marker = self.lake.spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("applied_at"))
         self.lake.append_table(marker, self.batches_table)
         return True

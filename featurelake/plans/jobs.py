@@ -84,17 +84,16 @@ def refine(lake: Lakehouse, run: Run, bronze: DataFrame | None = None, skip_empt
 
 
 def publish(lake: Lakehouse, run: Run, silver: DataFrame | None = None) -> str:
-    """Merge silver into gold, recreate the consumer view and report its size.
+    """Merge silver into gold, point the consumer view at it and report its size.
 
-    The gold table must exist.  The merged rows are written completely before gold is
-    switched to them; no gold row is ever deleted.
+    The gold table must exist.  Only the buckets of gold that hold a key of silver are written
+    again, completely before gold shows them; no gold row is ever deleted.
     """
     product = lake.product
     if not lake.exists(product.gold_table):
         raise RuntimeError(f"gold table {product.gold_table} must exist before publishing")
     silver = silver if silver is not None else lake.spark.table(product.silver_table)
-    merged = upsert(lake.spark.table(product.gold_table).select(*GOLD_COLUMNS), gold_projection(silver, run.at))
-    lake.replace_snapshot(merged, product.gold_table)
+    lake.merge_snapshot(gold_projection(silver, run.at), product.gold_table, upsert)
     lake.publish_view(product.view_name, product.gold_table, VIEW_COLUMNS)
     n = lake.spark.table(product.view_name).count()
     return f"Gold view {product.view_name} created with {n} rows"
@@ -145,7 +144,7 @@ def seed_history(lake: Lakehouse, bronze: DataFrame) -> None:
 
 def seed_gold(lake: Lakehouse, gold: DataFrame) -> None:
     """Load the published table as it stands into the lakehouse's gold table."""
-    lake.replace_snapshot(gold.select(*GOLD_COLUMNS), lake.product.gold_table)
+    lake.replace_snapshot(gold.select(*GOLD_COLUMNS), lake.product.gold_table, keyed=True)
 
 
 # What a reader of the silver table needs to know about each column.
@@ -175,7 +174,7 @@ def declare_tables(lake: Lakehouse, replace: bool = False) -> None:
     """Create the layer schemas and the typed, empty silver and gold tables.
 
     Existing tables are left alone unless ``replace`` is set, so running this again never
-    empties a published table by accident.
+    empties a published table by accident.  The bronze history is never emptied.
     """
     from pyspark.sql.types import StructType
 
@@ -191,6 +190,6 @@ def declare_tables(lake: Lakehouse, replace: bool = False) -> None:
     silver = StructType.fromDDL(", ".join(
         f"{c} {t if isinstance(t, str) else t.simpleString()}" for c, t in ((c, silver_types[c]) for c in SILVER_COLUMNS)
     ))
-    lake.declare_table(product.silver_table, silver, SILVER_COMMENTS, replace=replace)
-    lake.declare_table(product.gold_table, StructType.fromDDL(GOLD_SCHEMA_DDL), replace=replace)
-    lake.declare_table(product.bronze_table, BRONZE_SCHEMA, partition_by=product.partition_by, replace=replace)
+    lake.declare_snapshot(product.silver_table, silver, SILVER_COMMENTS, replace=replace)
+    lake.declare_snapshot(product.gold_table, StructType.fromDDL(GOLD_SCHEMA_DDL), keyed=True, replace=replace)
+    lake.declare_history(product.bronze_table, BRONZE_SCHEMA, product.partition_by)

@@ -1,11 +1,9 @@
 """Catalog tables for the bronze, silver and gold layers.
 
-Tables are external Parquet tables in the session catalog.  Snapshot tables (silver,
-quarantine, gold) are replaced by writing the new rows to a fresh folder and then pointing
-the catalog entry at it with ``ALTER TABLE ... SET LOCATION``: the switch is one catalog
-operation, so readers see the old rows or the new ones, never a half-written table, and a
-job stopped before the switch leaves the table as it was.  Bronze is append-only and
-partitioned; an append may add columns, which older rows read as NULL.
+Bronze is an append-only, partitioned Parquet table; an append may add columns, which older
+rows read as NULL.  Silver, quarantine and gold are snapshots (see ``versions``): their names
+always show one complete version, and a merge into a keyed one rewrites only the hash buckets
+that it changes.
 """
 
 from __future__ import annotations
@@ -15,9 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from featurelake.config import CHAPTERS, Product
+from featurelake.sinks.versions import Combine, Snapshots, quoted, show_view
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -63,14 +62,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def _shape(schema: StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
-def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
 class Lakehouse:
     """The product's tables under one storage root."""
 
@@ -78,6 +69,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.product = product
+        self.snapshots = Snapshots(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, product: Product = CHAPTERS) -> "Lakehouse":
@@ -89,10 +81,8 @@ class Lakehouse:
     def _layer_of(self, table: str) -> str:
         return table.split(".")[0]
 
-    def _location(self, table: str, version: bool = True) -> str:
-        layer, name = table.split(".")
-        base = f"{self.root}/{layer}/{name}"
-        return f"{base}/v-{uuid.uuid4().hex}" if version else base
+    def _location(self, table: str) -> str:
+        return f"{self.root}/{table.replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
@@ -113,23 +103,21 @@ class Lakehouse:
         self.spark.catalog.refreshTable(table)
 
     # ---- declared tables ------------------------------------------------------------
-    def declare_table(self, table: str, schema: StructType, comments: dict[str, str] | None = None,
-                      partition_by: tuple[str, ...] = (), replace: bool = False) -> None:
-        """Create a typed, empty table if missing; replacing an existing one is opt-in."""
+    def declare_history(self, table: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
+        """Create a typed, empty, partitioned history if missing."""
         self.ensure_layer(table)
-        if self.exists(table):
-            if not replace:
-                return
-            self.spark.sql(f"DROP TABLE {_quote(table)}")
-        comments = comments or {}
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{comments[f.name]}'" if f.name in comments else "")
-            for f in schema.fields
-        )
-        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {_quote(table)} ({cols}) USING parquet{parts} LOCATION '{self._location(table)}'"
-        )
+        if not self.exists(table):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            parts = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(f"CREATE TABLE {quoted(table)} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{self._location(table)}'")
+
+    def declare_snapshot(self, table: str, schema: StructType, comments: dict[str, str] | None = None,
+                         keyed: bool = False, replace: bool = False) -> None:
+        """Create a typed, empty snapshot if missing; emptying an existing one is opt-in."""
+        self.ensure_layer(table)
+        if replace or not self.exists(table):
+            fields = [StructField(f.name, f.dataType, metadata={"comment": comments[f.name]} if f.name in (comments or {}) else None) for f in schema.fields]
+            self.snapshots.declare(table, StructType(fields), self.product.buckets if keyed else None)
 
     # ---- append-only history ----------------------------------------------------------
     def append_history(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> None:
@@ -141,7 +129,7 @@ class Lakehouse:
         self.ensure_layer(table)
         if not self.exists(table):
             (df.write.format("parquet").option("timeZone", "UTC").partitionBy(*partition_by)
-             .option("path", self._location(table, version=False)).saveAsTable(table))
+             .option("path", self._location(table)).saveAsTable(table))
             self.refresh(table)
             return
         self.evolve_schema(table, df.schema)
@@ -160,7 +148,7 @@ class Lakehouse:
         new = [f for f in incoming.fields if f.name not in existing]
         if new:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            self.spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({cols})")
+            self.spark.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({cols})")
 
     # ---- landing ledger -----------------------------------------------------------------
     @property
@@ -171,7 +159,7 @@ class Lakehouse:
         """Append to a plain (unpartitioned) table, creating it on first use."""
         self.ensure_layer(table)
         if not self.exists(table):
-            df.write.format("parquet").option("path", self._location(table, version=False)).saveAsTable(table)
+            df.write.format("parquet").option("path", self._location(table)).saveAsTable(table)
         else:
             df.select(*self.spark.table(table).columns).write.insertInto(table)
         self.refresh(table)
@@ -220,19 +208,20 @@ class Lakehouse:
         return t.join(unfinished, "run_id", "left_anti").select(*cols)
 
     # ---- snapshots --------------------------------------------------------------------
-    def replace_snapshot(self, df: DataFrame, table: str) -> None:
-        """Replace a table's rows (and schema) once the new rows are completely written."""
+    def replace_snapshot(self, df: DataFrame, table: str, keyed: bool = False) -> None:
+        """Replace a table's rows and columns at once, when the new ones are completely written.
+
+        ``keyed`` divides the rows into buckets of the product's key, for later merges.
+        """
         self.ensure_layer(table)
-        location = self._location(table)
-        df.write.format("parquet").save(location)
-        if self.exists(table) and _shape(self.spark.table(table).schema) == _shape(df.schema):
-            self.spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {_quote(table)}")
-            return
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {_quote(table)}")
-        self.spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
-        self.refresh(table)
+        self.snapshots.replace(table, df, self.product.key if keyed else None, self.product.buckets)
+
+    def merge_snapshot(self, changes: DataFrame, table: str, combine: Combine) -> None:
+        """Merge changes into a keyed table, rewriting only the buckets that hold their keys.
+
+        ``combine(rows, changes)`` makes the new rows of those buckets from their current ones.
+        """
+        self.snapshots.merge(table, materialize(changes), self.product.key, combine)
 
     def write_quarantine(self, df: DataFrame, table: str, skip_empty: bool = False) -> bool:
         """Replace the quarantine snapshot, also with no rows unless ``skip_empty``.
@@ -246,7 +235,6 @@ class Lakehouse:
 
     # ---- the consumer view ------------------------------------------------------------
     def publish_view(self, view: str, table: str, columns: list[str]) -> None:
-        """(Re)create a catalog view over the table, so later merges show through."""
+        """Create the view over these columns of the table, or point it at them; later merges show through."""
         self.ensure_layer(view)
-        cols = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS SELECT {cols} FROM {_quote(table)}")
+        show_view(self.spark, view, table, columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelake.config import CHAPTERS, Product, Run
-from featurelake.operators.merge import GOLD_COLUMNS, gold_projection, upsert
+from featurelake.operators.merge import gold_projection, upsert
 from featurelake.operators.metrics import quality_summary
 from featurelake.operators.quality import QUARANTINED_STATUS
 from featurelake.plans.refine import LATEST_COLUMNS, TAGGED_COLUMNS, in_scope, quarantine_rows, silver_rows, tag
@@ -57,13 +57,10 @@ def winners(stream: DataFrame, product: Product = CHAPTERS) -> DataFrame:
     )
 
 
-def _replace_keys(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key is not updated, plus the updates (NULL keys match)."""
-    if current is None:
-        return updates
+def _without_keys(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not among the updates (NULL keys match)."""
     keys = updates.select(F.col(key).alias("_k")).distinct()
-    kept = current.join(keys, current[key].eqNullSafe(keys["_k"]), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    return rows.join(keys, rows[key].eqNullSafe(keys["_k"]), "left_anti")
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -76,10 +73,10 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 class SilverStream:
     """Keeps silver, quarantine and the quality counters current as bronze rows arrive.
 
-    State is one tagged row per key; each batch replaces the rows of the keys whose winner
-    changed, then rewrites the silver and quarantine snapshots from it and appends one
-    counter row for the batch.  A batch therefore costs its own rows plus one pass over the
-    per-key state (one row per chapter, not per landed row).
+    State is one tagged row per key.  Each batch replaces the rows of the keys whose winner
+    changed, in the state as well as in silver and quarantine, and appends one counter row.
+    Only the hash buckets that hold such keys are written, and the counters read one narrow
+    column of the state.
     """
 
     def __init__(self, lake: Lakehouse, run: Run):
@@ -90,17 +87,21 @@ class SilverStream:
         self.counters_table = p.table(p.silver_layer, "_quality_counters")
         self.checkpoint = f"{lake.root}/_checkpoints/silver_stream"
 
-    def _current(self, table: str) -> DataFrame | None:
-        return self.lake.spark.table(table) if self.lake.exists(table) else None
+    def _replace_keys(self, updates: DataFrame, table: str, shape: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``shape(updates)`` in the place of the table's rows with the same keys."""
+        key = self.lake.product.key
+        if self.lake.exists(table) and self.lake.snapshots.buckets(table):
+            self.lake.merge_snapshot(updates, table, lambda rows, new: _without_keys(rows, new, key).unionByName(shape(new)))
+        else:
+            self.lake.replace_snapshot(shape(updates), table, keyed=True)
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
         tagged = materialize(tag(updates.select(*LATEST_COLUMNS)))  # read twice below
-        # The new state goes to a fresh folder while the old one is read, then is switched in.
-        self.lake.replace_snapshot(_replace_keys(self._current(self.state_table), tagged, p.key), self.state_table)
+        self._replace_keys(tagged, self.state_table, lambda rows: rows)
+        self._replace_keys(tagged, p.silver_table, lambda rows: silver_rows(rows, self.run))
+        self._replace_keys(tagged, p.quarantine_table, lambda rows: quarantine_rows(rows, self.run))
         state = self.lake.spark.table(self.state_table)
-        self.lake.replace_snapshot(silver_rows(state, self.run), p.silver_table)
-        self.lake.replace_snapshot(quarantine_rows(state, self.run), p.quarantine_table)
         counters = quality_summary(state).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
         self.lake.append_table(counters, self.counters_table)
 
@@ -130,9 +131,8 @@ class GoldStream:
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         p = self.lake.product
-        accepted = materialize(tag(updates.select(*LATEST_COLUMNS)).where(F.col("dq_status") != QUARANTINED_STATUS))
-        merged = upsert(self.lake.spark.table(p.gold_table).select(*GOLD_COLUMNS), gold_projection(accepted, self.run.at))
-        self.lake.replace_snapshot(merged, p.gold_table)
+        accepted = tag(updates.select(*LATEST_COLUMNS)).where(F.col("dq_status") != QUARANTINED_STATUS)
+        self.lake.merge_snapshot(gold_projection(accepted, self.run.at), p.gold_table, upsert)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         if not self.lake.exists(self.lake.product.gold_table):

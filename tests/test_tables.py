@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import os
+from datetime import datetime, timedelta, timezone
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +150,71 @@ def test_stopped_replacement_leaves_table(spark):
     with pytest.raises(Exception):
         lake.replace_snapshot(broken, lake.product.gold_table)
     assert [r.chapter_name for r in spark.table(lake.product.gold_table).collect()] == ["n"]
+
+
+def files(spark, table: str) -> set[str]:
+    return set(spark.table(table).inputFiles())
+
+
+def test_small_merge_leaves_other_buckets_alone(spark):
+    lake = fresh(spark)
+    gold = lake.product.gold_table
+    rows = [(f"K{i}", "n", "c", "CA", 1.0, None, "CA", "", "OK") for i in range(200)] + [(None, "n", "c", "CA", 1.0, None, "CA", "", "OK")]
+    jobs.seed_gold(lake, spark.createDataFrame(rows, jobs.GOLD_SCHEMA_DDL))
+    before = files(spark, gold)
+    jobs.publish(lake, T1, refine.publishable_chapters(bronze(spark, [feature(ChapterID="K7", City="Yreka"), feature(ChapterID="new")])))
+    after = files(spark, gold)
+    assert lake.product.buckets - 2 <= len(before & after) < len(before)
+    found = {r.chapter_id: r.city for r in spark.table(gold).collect()}
+    assert found == {r[0]: "c" for r in rows} | {"K7": "Yreka", "new": "Davis"}
+    jobs.publish(lake, T2, refine.publishable_chapters(bronze(spark, [])))
+    assert files(spark, gold) == after
+
+
+def test_new_columns_appear_with_their_rows(spark, monkeypatch):
+    lake = fresh(spark)
+    table = lake.product.silver_table
+    first = spark.createDataFrame([("A", 1)], "chapter_id string, n int")
+    lake.replace_snapshot(first, table)
+    reader = spark.table(table)
+    statements = []
+    run = type(spark).sql
+
+    def stopped(self, text, *args, **options):
+        statements.append(text)
+        if text.startswith("ALTER VIEW"):
+            raise RuntimeError("stopped before the switch")
+        return run(self, text, *args, **options)
+
+    second = spark.createDataFrame([("B", "x", 2.5)], "chapter_id string, n string, m double")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stopped)
+        with pytest.raises(RuntimeError):
+            lake.replace_snapshot(second, table)
+    assert not any(text.startswith("DROP") for text in statements)
+    assert [tuple(r) for r in spark.table(table).collect()] == [("A", 1)]
+    lake.replace_snapshot(second, table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [("B", "x", 2.5)]
+    assert [tuple(r) for r in reader.collect()] == [("A", 1)]
+
+
+def test_replaced_versions_go_after_the_retention(spark, tmp_path):
+    lake = Lakehouse.scratch(spark)
+    gold = lake.product.gold_table
+    rows = spark.createDataFrame([(f"K{i}", "n", "c", "CA", 1.0, None, "CA", "", "OK") for i in range(50)], jobs.GOLD_SCHEMA_DDL)
+    change = rows.limit(1).withColumn("city", F.lit("d"))
+    jobs.seed_gold(lake, rows)
+    earlier = spark.table(gold)
+    lake.merge_snapshot(change, gold, upsert)
+    assert earlier.where("city = 'c'").count() == 50 and len(lake.snapshots.superseded(gold)) == 1
+    other = Lakehouse(spark, lake.root, lake.product)
+    other.snapshots.retention = lake.snapshots.retention = timedelta(0)
+    shared = files(spark, gold)
+    other.merge_snapshot(change, gold, upsert)
+    other.merge_snapshot(change, gold, upsert)
+    # The second lakehouse deletes its own replaced bucket, but none that the first one wrote.
+    assert len(lake.snapshots.superseded(gold)) == 2
+    assert all(os.path.exists(urlparse(file).path) for file in shared | files(spark, gold))
+    assert spark.table(gold).where("city = 'd'").count() == 1 and spark.table(gold).count() == 50
+    folder = f"{lake.root.removeprefix('file:')}/{gold.replace('.', '/')}"
+    assert len(os.listdir(folder)) == 3
