@@ -31,6 +31,11 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^(?U)\s+|(?U)\s+$", "")
 
 
+def normalized_key(key: Column) -> Column:
+    """A key without outer white space and in upper case."""
+    return F.upper(_strip(key))
+
+
 def version_history(scoped: DataFrame) -> DataFrame:
     """Every distinct attribute version of a key with when it was first and last landed."""
     return _keyed(scoped).groupBy(*VERSION_COLUMNS).agg(
@@ -90,7 +95,7 @@ def key_variants(flat: DataFrame) -> DataFrame:
         flat.where(F.col("chapter_id").isNotNull())
         .groupBy("chapter_id")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("normalized", F.upper(_strip(F.col("chapter_id"))))
+        .withColumn("normalized", normalized_key(F.col("chapter_id")))
     )
     n = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return per_key.withColumn("_n", n).where("_n > 1").select("normalized", "chapter_id", "rows")

@@ -57,7 +57,7 @@ def ingest(lake: Lakehouse, pages: DataFrame, extra: dict[str, F.Column] | None
     rows = materialize(rows)
     runs = lake.without_landed_scans(landing_runs(pages, nonce, counted))
     batch = rows.select(*[c for c in rows.columns if c != "scan_id"], *[v.alias(k) for k, v in (extra or {}).items()])
-    lake.land(runs, batch, product.bronze_table, product.partition_by)
+    lake.land(runs, batch, lake.history_table, product.partition_by)
     # The appended rows themselves (already materialised), not a scan of the whole history.
     return IngestReport(landed=batch, per_scan=scan_summary(pages, counted))
 

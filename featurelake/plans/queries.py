@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from featurelake.config import Run
 from featurelake.operators import merge, metrics, profile
+from featurelake.operators.growth import growth_by_month
+from featurelake.operators.identity import unified_chapters
+from featurelake.operators.nearest import nearest_neighbours
+from featurelake.operators.withdrawal import withdrawal_impact
 from featurelake.plans import jobs, refine
+from featurelake.plans.migrate import migrate_history
 from featurelake.plans.replay import replay_by_date
+from featurelake.plans.retire import retire_inactive
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources import bronze as bronze_src
 from featurelake.sources import pages as pages_src
@@ -194,6 +200,33 @@ def approx_distinct_chapters_by_run(spark: SparkSession, sf_dir: str) -> DataFra
     return profile.approx_distinct_keys(refine.flattened(_bronze(spark, sf_dir)), "run_id")
 
 
+def nearest_chapters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other chapters of every publishable chapter."""
+    return nearest_neighbours(materialize(refine.publishable_chapters(_bronze(spark, sf_dir)).select("chapter_id", "longitude", "latitude")))
+
+
+def unify_split_chapters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per real chapter, over all the keys that the feed has given it."""
+    bronze = _bronze(spark, sf_dir)
+    return unified_chapters(refine.in_scope(bronze), refine.publishable_chapters(bronze))
+
+
+def run_withdrawal_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landing run, the current chapters that its withdrawal would remove, change, quarantine or recover."""
+    bronze = _bronze(spark, sf_dir)
+    return withdrawal_impact(refine.in_scope(bronze), bronze)
+
+
+def chapter_growth_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Active chapters per state and month, and how many joined, returned, moved or dropped out."""
+    return growth_by_month(refine.in_scope(_bronze(spark, sf_dir)), _scope_states(spark, sf_dir))
+
+
+def migrate_bronze_format(spark: SparkSession, sf_dir: str, storage: str = "orc") -> DataFrame:
+    """Copy the history into another storage format; rows, copied rows and differences per landing date."""
+    return migrate_history(Lakehouse.scratch(spark), _bronze(spark, sf_dir), storage)
+
+
 # ---- gold -----------------------------------------------------------------------------------------
 def _source(spark: SparkSession, sf_dir: str, at: datetime = REPORT_RUN.at) -> DataFrame:
     return merge.gold_projection(refine.publishable_chapters(_bronze(spark, sf_dir)), at)
@@ -260,6 +293,13 @@ def gold_merge_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(lake.product.gold_table).select(*merge.GOLD_COLUMNS)
 
 
+def retire_inactive_chapters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published table without the chapters that the feed has not carried for 90 days."""
+    lake = _lake_with_gold(spark, sf_dir)
+    retire_inactive(lake, _bronze(spark, sf_dir))
+    return spark.table(lake.product.gold_table).select(*merge.GOLD_COLUMNS)
+
+
 def consumer_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = _lake_with_gold(spark, sf_dir)
     lake.publish_view(lake.product.view_name, lake.product.gold_table, merge.VIEW_COLUMNS)

@@ -471,3 +471,104 @@ STATE_DRIFT_BY_KEY_SQL = _with("""
 SELECT chapter_id, run_id, ingest_date, previous_state_code, state_code
 FROM prev WHERE n > 1 AND state_code IS DISTINCT FROM previous_state_code
 """)
+
+_METRES = """CAST(round(2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS BIGINT)"""
+
+NEAREST_CHAPTERS_SQL = _with(f"""
+SELECT chapter_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY chapter_id ORDER BY distance_m, neighbour_id) AS rank FROM (
+    SELECT a.chapter_id, b.chapter_id AS neighbour_id, {_METRES} AS distance_m
+    FROM accepted a JOIN accepted b ON a.chapter_id <> b.chapter_id))
+WHERE rank <= 5
+""")
+
+UNIFY_SPLIT_CHAPTERS_SQL = _with("""
+, named AS (
+  SELECT DISTINCT upper(regexp_replace(chapter_id, '^\\s+|\\s+$', '', 'g')) AS norm, chapter_id, source_object_id AS obj, run_id
+  FROM scoped WHERE chapter_id IS NOT NULL
+),
+keys AS (
+  SELECT * FROM named WHERE norm <> '' AND norm NOT IN (
+    SELECT norm FROM named GROUP BY norm, run_id HAVING count(DISTINCT obj) > 1)
+),
+links AS (SELECT DISTINCT a.norm AS a, b.norm AS b FROM keys a JOIN keys b ON a.obj = b.obj),
+reach AS (
+  SELECT DISTINCT norm AS a, norm AS b FROM keys
+  UNION
+  SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+),
+grouped AS (SELECT DISTINCT k.chapter_id, r.grp FROM keys k JOIN (SELECT a, min(b) AS grp FROM reach GROUP BY a) r ON k.norm = r.a),
+members AS (SELECT grp, list_sort(list(DISTINCT chapter_id)) AS member_ids FROM grouped GROUP BY grp)
+SELECT member_ids[1] AS chapter_id, member_ids, chapter_name, city, state_code, longitude, latitude, ingest_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY grp ORDER BY ingest_date DESC, run_id DESC, raw_payload DESC) AS n
+  FROM accepted JOIN grouped USING (chapter_id)) JOIN members USING (grp)
+WHERE n = 1
+""").replace("WITH", "WITH RECURSIVE", 1)
+
+RUN_WITHDRAWAL_IMPACT_SQL = _with("""
+, ruled AS (
+  SELECT *, chapter_id IS NULL OR chapter_id = '' OR longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude)
+         OR abs(longitude) > 180 OR abs(latitude) > 90 AS fails
+  FROM scoped
+),
+won AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chapter_id ORDER BY ingest_date DESC, run_id DESC, raw_payload DESC) AS n FROM ruled)
+  WHERE n = 1
+),
+left_over AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.chapter_id ORDER BY r.ingest_date DESC, r.run_id DESC, r.raw_payload DESC) AS n
+    FROM ruled r JOIN won w ON r.chapter_id IS NOT DISTINCT FROM w.chapter_id AND r.run_id <> w.run_id)
+  WHERE n = 1
+),
+fates AS (
+  SELECT w.run_id, CASE
+      WHEN s.run_id IS NULL THEN 'gone' WHEN s.fails AND NOT w.fails THEN 'quarantined' WHEN w.fails AND NOT s.fails THEN 'recovered'
+      WHEN NOT w.fails AND (w.chapter_name IS DISTINCT FROM s.chapter_name OR w.city IS DISTINCT FROM s.city OR w.state_code <> s.state_code
+           OR w.longitude <> s.longitude OR w.latitude <> s.latitude) THEN 'changed' END AS fate
+  FROM won w LEFT JOIN left_over s ON w.chapter_id IS NOT DISTINCT FROM s.chapter_id
+)
+SELECT b.run_id, count(f.run_id) AS wins, count(*) FILTER (fate = 'gone') AS gone, count(*) FILTER (fate = 'quarantined') AS quarantined,
+       count(*) FILTER (fate = 'recovered') AS recovered, count(*) FILTER (fate = 'changed') AS changed
+FROM (SELECT DISTINCT run_id FROM bronze_features) b LEFT JOIN fates f ON b.run_id = f.run_id GROUP BY b.run_id
+""")
+
+CHAPTER_GROWTH_BY_MONTH_SQL = _with("""
+, monthly AS (
+  SELECT chapter_id, month, state_code FROM (
+    SELECT *, CAST(date_trunc('month', ingest_date AT TIME ZONE 'UTC') AS DATE) AS month,
+           row_number() OVER (PARTITION BY chapter_id, date_trunc('month', ingest_date AT TIME ZONE 'UTC')
+                              ORDER BY ingest_date DESC, run_id DESC, raw_payload DESC) AS n
+    FROM scoped WHERE chapter_id <> '') WHERE n = 1
+),
+calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(month) FROM monthly), (SELECT max(month) FROM monthly), INTERVAL 1 MONTH)) AS DATE) AS month
+)
+SELECT c.month, s.state_code,
+  (SELECT count(*) FROM monthly m WHERE m.month = c.month AND m.state_code = s.state_code) AS active,
+  (SELECT count(*) FROM monthly m WHERE m.month = c.month AND m.state_code = s.state_code
+     AND m.chapter_id NOT IN (SELECT chapter_id FROM monthly e WHERE e.month < c.month)) AS joined,
+  (SELECT count(*) FROM monthly m WHERE m.month = c.month AND m.state_code = s.state_code
+     AND m.chapter_id IN (SELECT chapter_id FROM monthly e WHERE e.month < c.month)
+     AND m.chapter_id NOT IN (SELECT chapter_id FROM monthly e WHERE e.month = c.month - INTERVAL 1 MONTH)) AS returned,
+  (SELECT count(*) FROM monthly m JOIN monthly e USING (chapter_id) WHERE m.month = c.month AND m.state_code = s.state_code
+     AND e.month = c.month - INTERVAL 1 MONTH AND e.state_code <> s.state_code) AS moved_in,
+  (SELECT count(*) FROM monthly e WHERE e.month = c.month - INTERVAL 1 MONTH AND e.state_code = s.state_code
+     AND e.chapter_id NOT IN (SELECT chapter_id FROM monthly m WHERE m.month = c.month)) AS dropped,
+  (SELECT count(*) FROM monthly m JOIN monthly e USING (chapter_id) WHERE m.month = c.month AND m.state_code <> s.state_code
+     AND e.month = c.month - INTERVAL 1 MONTH AND e.state_code = s.state_code) AS moved_out
+FROM calendar c CROSS JOIN scope_states s
+""")
+
+RETIRE_INACTIVE_CHAPTERS_SQL = _with("""
+SELECT chapter_id, chapter_name, city, state, lon_lat_ratio, lastloaddate, state_code, dq_warnings, dq_status
+FROM published_chapters
+WHERE (SELECT count(*) FROM bronze_features) = 0 OR chapter_id IN (
+  SELECT chapter_id FROM flat WHERE chapter_id IS NOT NULL
+    AND ingest_date >= (SELECT max(ingest_date) FROM bronze_features) - INTERVAL 90 DAY)
+""")
+
+MIGRATE_BRONZE_FORMAT_SQL = """
+SELECT ingest_date, count(*) AS rows, count(*) AS copied, CAST(0 AS BIGINT) AS differing FROM bronze_features GROUP BY ingest_date
+"""

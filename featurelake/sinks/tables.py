@@ -120,15 +120,33 @@ class Lakehouse:
             self.snapshots.declare(table, StructType(fields), self.product.buckets if keyed else None)
 
     # ---- append-only history ----------------------------------------------------------
-    def append_history(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> None:
-        """Append rows, creating the partitioned table on first use.
+    @property
+    def history_table(self) -> str:
+        """The table that holds the bronze history: the product's own, or the one it was moved to."""
+        return self.snapshots.version(self._history_pointer) or self.product.bronze_table
+
+    @property
+    def _history_pointer(self) -> str:
+        return self.product.table(self.product.bronze_layer, "_history")
+
+    def new_history_table(self, storage: str) -> str:
+        """An unused table name for a history in another storage format."""
+        return self.product.table(self.product.bronze_layer, f"_{storage}_{uuid.uuid4().hex[:8]}")
+
+    def use_history(self, table: str) -> None:
+        """Let readers and landings use this history table from now on."""
+        show_view(self.spark, self._history_pointer, table, self.table(table).columns)
+
+    def append_history(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ("ingest_date",),
+                       storage: str = "parquet") -> None:
+        """Append rows, creating the partitioned table in the format ``storage`` on first use.
 
         New columns are added to the table first (older rows read them as NULL); a column
         whose type differs from the table's fails before anything is written.
         """
         self.ensure_layer(table)
         if not self.exists(table):
-            (df.write.format("parquet").option("timeZone", "UTC").partitionBy(*partition_by)
+            (df.write.format(storage).option("timeZone", "UTC").partitionBy(*partition_by)
              .option("path", self._location(table)).saveAsTable(table))
             self.refresh(table)
             return
@@ -196,7 +214,7 @@ class Lakehouse:
         """The visible bronze history: every row except those of unfinished landings."""
         from featurelake.sources.bronze import BRONZE_COLUMNS
 
-        t = self.spark.table(self.product.bronze_table)
+        t = self.spark.table(self.history_table)
         cols = [c for c in BRONZE_COLUMNS if c in t.columns] + [c for c in t.columns if c not in BRONZE_COLUMNS]
         t = t.select(*cols)
         if not self.exists(self.ledger_table):

@@ -57,6 +57,12 @@ CASES = [
     (q.publish_change_feed, sql.PUBLISH_CHANGE_FEED_SQL),
     (q.quarantine_age, sql.QUARANTINE_AGE_SQL),
     (q.state_drift_by_key, sql.STATE_DRIFT_BY_KEY_SQL),
+    (q.nearest_chapters, sql.NEAREST_CHAPTERS_SQL),
+    (q.unify_split_chapters, sql.UNIFY_SPLIT_CHAPTERS_SQL),
+    (q.run_withdrawal_impact, sql.RUN_WITHDRAWAL_IMPACT_SQL),
+    (q.chapter_growth_by_month, sql.CHAPTER_GROWTH_BY_MONTH_SQL),
+    (q.retire_inactive_chapters, sql.RETIRE_INACTIVE_CHAPTERS_SQL),
+    (q.migrate_bronze_format, sql.MIGRATE_BRONZE_FORMAT_SQL),
 ]
 
 
