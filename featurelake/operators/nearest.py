@@ -22,6 +22,8 @@ FINEST = 30
 FULL = 64
 #: Levels from one search to the next: each one uses cubes with four times the side.
 GROWTH = 2
+#: This many places or fewer that still search are compared with all others at once.
+LAST = 64
 
 _PLACE = ["longitude", "latitude"]
 
@@ -86,9 +88,10 @@ def nearest_neighbours(points: DataFrame, key: str = "chapter_id", k: int = 5) -
             "complete", (F.size("near") > k) & (F.element_at("near", -1)["distance_m"] <= complete) | F.lit(level <= -1)))
         done.append(found.where("complete"))
         waiting = found.where("NOT complete").select(*[F.col(f"from_{c}").alias(c) for c in _PLACE]).join(places, _PLACE)
-        if level <= -1 or found.where("NOT complete").isEmpty():
+        left = found.where("NOT complete").count()
+        if not left:
             break
-        level = max(level - GROWTH, -1)
+        level = -1 if left <= LAST else max(level - GROWTH, -1)
     near = done[0]
     for more in done[1:]:
         near = near.unionByName(more)
