@@ -8,7 +8,8 @@ back as any piece reaches, and hands out ids as soon as all paths from there mee
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,22 @@ SPACE = "▁"
 REMEMBERED_WORDS = 400_000
 
 
+class RememberedWords(dict):
+    """Ids of each word met so far, as the bytes of 32-bit integers."""
+
+    def __init__(self, ids_of: Callable[[str], Iterable[int]], longest: int):
+        super().__init__()
+        self.ids_of, self.longest = ids_of, longest
+
+    def __missing__(self, word: str) -> bytes:
+        found = array("i", self.ids_of(word)).tobytes()
+        if len(word) <= self.longest:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class PieceModel:
     """Vocabulary and merge rules of one BPE model file with byte fallback."""
 
@@ -38,15 +55,16 @@ class PieceModel:
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
                 self.ids[piece], self.scores[piece] = i, library.get_score(i)
                 self.raw[i] = piece.replace(SPACE, " ").encode()
+        self.pieces = pa.array(self.raw, pa.large_binary())
         if len(self.bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model needs byte fallback and pieces that do not cross words")
         self.max_length = max(map(len, self.ids))
         self._fits: dict[tuple[str, str], bool] = {}
         lines = not any("\n" in piece for piece in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lines else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self._words: dict[str, list[int]] = {}
+        self._words = RememberedWords(self.stream, 4 * self.max_length)
         probe = " Ａ  fiﬁ  x\n"
-        if self.encode(probe) != library.encode(probe):
+        if np.frombuffer(self.encode(probe), np.int32).tolist() != library.encode(probe):
             raise ValueError("only BPE models without text normalisation and with a leading space are supported")
 
     def _merged(self, text: str) -> list[str]:
@@ -103,24 +121,19 @@ class PieceModel:
         return [i for piece in reversed(pieces) for i in (
             [self.ids[piece]] if piece in self.ids else [self.bytes[value] for value in piece.encode()])]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text.  No piece crosses from one word into the next, so paths meet there."""
-        ids: list[int] = []
-        known = self._words
-        for chunk in self.chunks.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            found = known.get(chunk)
-            if found is None:
-                found = list(self.stream(chunk))
-                if len(chunk) <= 4 * self.max_length:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[chunk] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text that these ids encode, without the space put before it."""
-        return b"".join([self.raw[i] for i in ids])[1:].decode("utf-8", "replace")
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers.  No piece crosses from one word into the next, so paths meet there."""
+        return b"".join(map(self._words.__getitem__, self.chunks.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
+
+    def decode(self, encoded: pa.ListArray) -> list[str | None]:
+        """The texts that these lists of ids encode, without the space put before each; NULL stays NULL."""
+        ends = encoded.offsets.to_numpy()
+        raw = self.pieces.take(encoded.values.slice(ends[0], ends[-1] - ends[0]))
+        _, places, data = raw.buffers()
+        at = np.frombuffer(places, np.int64)[ends - ends[0]].tolist() if len(raw) else [0] * len(ends)
+        data = memoryview(data or b"")
+        return [str(data[a:b], "utf-8", "replace")[1:] if known else None
+                for a, b, known in zip(at, at[1:], encoded.is_valid().to_pylist(), strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -153,11 +166,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encode(batch: pa.RecordBatch) -> pa.Array:
-        model, flat, ends = piece_model(model_path), [], [0]
-        for text in batch.column("text"):
-            flat.append(np.array(model.encode(text.as_py() or ""), dtype=np.int32))
-            ends.append(ends[-1] + len(flat[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat) if flat else [], pa.int32()))
+        model = piece_model(model_path)
+        flat = [model.encode(text.as_py() or "") for text in batch.column("text")]
+        ends = np.cumsum([0, *map(len, flat)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(flat))]))
 
     return _with_column(docs, "ids", ArrayType(IntegerType()), encode)
 
@@ -166,7 +178,6 @@ def decode_texts(encoded: DataFrame, model_path: str, column: str = "decoded") -
     """``encoded`` with the text of its ``ids`` in ``column``; NULL ids stay NULL."""
 
     def decode(batch: pa.RecordBatch) -> pa.Array:
-        model = piece_model(model_path)
-        return pa.array([model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("ids")], pa.string())
+        return pa.array(piece_model(model_path).decode(batch.column("ids")), pa.string())
 
     return _with_column(encoded, column, StringType(), decode)
