@@ -59,7 +59,11 @@ class PieceModel:
         if len(self.bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model needs byte fallback and pieces that do not cross words")
         self.max_length = max(map(len, self.ids))
-        self._fits: dict[tuple[str, str], bool] = {}
+        # For each piece, whether it may stand behind the pieces met before it so far.
+        # Longer ends of pieces that are no pieces themselves have False: a piece may still end like that.
+        self._after: dict[str, dict[str, bool] | bool] = {piece[at:]: False for piece in self.ids for at in range(1, len(piece) - 1)}
+        self._after |= {piece[-1]: {} for piece in self.ids} | {piece: {} for piece in self.ids}
+        self._learnt = 0
         lines = not any("\n" in piece for piece in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lines else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self._words = RememberedWords(self.stream, 4 * self.max_length)
@@ -77,47 +81,60 @@ class PieceModel:
             at = min(found)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _follows(self, before: str, piece: str) -> bool:
-        """Whether the merge rules leave these two pieces side by side."""
-        key = (before, piece)
-        fits = self._fits.get(key)
-        if fits is None:
-            if len(self._fits) > 2 * REMEMBERED_WORDS:
-                self._fits.clear()
-            joined = before + piece
-            fits = self._fits[key] = not (before and joined in self.ids) and self._merged(joined) == (
-                [before, piece] if before else [piece])
+    def _learn(self, before: str, piece: str) -> bool:
+        """Find out whether the merge rules leave these two pieces side by side, and remember it."""
+        if self._learnt > 2 * REMEMBERED_WORDS:
+            for known in filter(None, self._after.values()):
+                known.clear()
+            self._learnt = 0
+        joined = before + piece
+        fits = not (before and joined in self.ids) and self._merged(joined) == ([before, piece] if before else [piece])
+        self._after[piece][before] = fits
+        self._learnt += 1
         return fits
 
     def stream(self, text: Iterable[str]) -> Iterator[int]:
         """Ids of a text given character by character, held back only until paths meet."""
-        window, first, end = "", 0, 0  # the characters first..end
-        back: dict[int, tuple[int, str]] = {0: (0, "")}
+        after, reach = self._after, self.max_length
+        window, first = "", 0  # the characters from position ``first`` on
+        back: list[tuple[int, str] | None] = [(0, "")]  # for each position of the window, where its last piece begins
         for char in text:
             window += char
-            end += 1
-            for start in range(max(first, end - self.max_length), end):
-                piece = window[start - first:]
-                if (piece in self.ids or start == end - 1) and start in back and self._follows(back[start][1], piece):
-                    back[end] = (start, piece)
-                    break
-            if end - first >= 4 * self.max_length:
-                live = {at for at in range(end - self.max_length + 1, end + 1) if at in back}
+            size = len(window)
+            found = None
+            # The merge rules allow one last piece only, so the search may begin with the shortest.
+            for start in range(size - 1, -1, -1):
+                piece = window[start:]
+                known = after.get(piece)
+                if known is None:
+                    if start < size - 1:
+                        break  # no piece ends like this
+                    known = after[piece] = {}  # a character without a piece, spelled in bytes
+                if known is not False and back[start]:
+                    before = back[start][1]
+                    fits = known.get(before)
+                    if fits or fits is None and self._learn(before, piece):
+                        found = (first + start, piece)
+                        break
+            back.append(found)
+            if size >= 4 * reach:
+                live = {first + at for at in range(size - reach + 1, size + 1) if back[at]}
                 while len(live) > 1:
                     last = max(live)
-                    live = live - {last} | {back[last][0]}
-                meet = live.pop()
-                if meet > first:
+                    live = live - {last} | {back[last - first][0]}
+                meet = live.pop() - first
+                if meet > 0:
                     yield from self._path(back, first, meet)
-                    back = {at: step for at, step in back.items() if at >= meet}
-                    window, first = window[meet - first:], meet
-        yield from self._path(back, first, end)
+                    back, window, first = back[meet:], window[meet:], first + meet
+        yield from self._path(back, first, len(window))
 
-    def _path(self, back: dict[int, tuple[int, str]], first: int, last: int) -> list[int]:
+    def _path(self, back: list[tuple[int, str] | None], first: int, last: int) -> list[int]:
+        """Ids of the pieces that lead from the window's start to its position ``last``."""
         pieces = []
-        while last > first:
-            last, piece = back[last]
+        while last > 0:
+            start, piece = back[last]
             pieces.append(piece)
+            last = start - first
         return [i for piece in reversed(pieces) for i in (
             [self.ids[piece]] if piece in self.ids else [self.bytes[value] for value in piece.encode()])]
 
