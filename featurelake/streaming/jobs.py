@@ -176,9 +176,16 @@ class PagesStream:
     their end are landed through the lakehouse's landing ledger, which lands each scan exactly
     once, also when a batch is replayed after a restart.  Records of a landed scan that arrive
     later are ignored.  A scan with a bad or missing page waits, as a good record of that page
-    may still arrive; each batch rereads the buffered records of the scans that wait.
+    may still arrive.
+
+    Only a scan with records in a batch can become complete by it.  The buffer is therefore
+    partitioned by a hash of the scan, and a batch reads back the parts and scans that it has
+    records of, however many others wait.
     """
 
+    #: Parts of the page buffer.
+    PARTS = 64
+
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         p = lake.product
@@ -191,10 +198,14 @@ class PagesStream:
         from featurelake.sources.pages import counted_pages, scan_reads
 
         spark = self.lake.spark
-        self.lake.append_table(batch.select(*[f.name for f in PAGES_SCHEMA.fields]), self.buffer_table)
-        pending = spark.table(self.buffer_table)
+        records = materialize(batch.select(*PAGES_SCHEMA.names, F.pmod(F.xxhash64("scan_id"), F.lit(self.PARTS)).cast("int").alias("part")))
+        arrived = materialize(records.select("scan_id", "part").distinct())
+        self.lake.append_history(records, self.buffer_table, ("part",))
+        parts = [row.part for row in arrived.select("part").distinct().collect()]
+        pending = spark.table(self.buffer_table).where(F.col("part").isin(parts)).join(arrived.select("scan_id"), "scan_id", "left_semi")
         if self.lake.exists(self.landed_table):
             pending = pending.join(spark.table(self.landed_table).select("scan_id"), "scan_id", "left_anti")
+        pending = pending.select(*PAGES_SCHEMA.names)
         counted = counted_pages(pending)
         _, scans = scan_reads(pending, counted)
         clean = materialize(scans.where("reason IS NULL").select("scan_id"))
