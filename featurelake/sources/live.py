@@ -25,7 +25,9 @@ from urllib import error, parse, request
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from featurelake.sinks.tables import materialize
+
+from featurelake.sinks.tables import Lakehouse, materialize
+from featurelake.sources.pages import page_facts, read_pages
 
 SCHEMA = "request_offset bigint, page_size int, http_status int, body string, fetched_at timestamp"
 
@@ -125,19 +127,29 @@ def fetch_scan(
     timeout: float = 60,
     scan_id: str | None = None,
     max_waves: int | None = None,
+    lake: Lakehouse | None = None,
 ) -> DataFrame:
     """Fetch one scan of the service; returns its page records in the recorded-page schema.
 
     Waves continue until a wave holds a short, failed or non-JSON page (a later wave can
     never be read).  ``max_waves`` guards against a service that
     never ends a scan: when that many waves bring no end, the fetch fails.
-    """
-    from featurelake.sources.pages import _page_facts
 
+    With a ``lake`` and a ``scan_id``, the scan survives a stop: every complete wave is noted in the
+    lakehouse, and fetching the same scan again goes on with the page behind the last one.  A
+    wave with a failed page is not noted, so its pages are asked for again.
+    """
     register(spark)
     scan_id = scan_id or str(uuid.uuid4())
     waves: list[DataFrame] = []
+    noted = _noted_waves(lake, scan_id) if lake else {}
     offset = 0
+    while offset in noted:
+        path, offset = noted[offset]
+        waves.append(read_pages(spark, path))
+    if waves and not _ends(waves[-1]).isEmpty():
+        return _together(waves)
+    fetched = 0
     while True:
         got = materialize(
             spark.read.format("featureservice")
@@ -162,14 +174,45 @@ def fetch_scan(
             )
         )
         waves.append(got)
-        facts = _page_facts(got).select("n_features", "bad_reason", "page_size")
-        ends = facts.where(F.col("bad_reason").isNotNull() | (F.col("n_features") < F.col("page_size")))
+        fetched += 1
+        ends = _ends(got)
+        if lake and ends.where("bad_reason IS NOT NULL").isEmpty():
+            _note_wave(lake, scan_id, offset, offset + wave * page_size, got)
         if not ends.isEmpty():
-            break
-        if len(waves) == max_waves:
+            return _together(waves)
+        if fetched == max_waves:
             raise RuntimeError(f"the scan did not end within {max_waves} waves")
         offset += wave * page_size
+
+
+def _ends(wave: DataFrame) -> DataFrame:
+    """Pages after which a scan reads no further: short or bad ones."""
+    facts = page_facts(wave).select("n_features", "bad_reason", "page_size")
+    return facts.where(F.col("bad_reason").isNotNull() | (F.col("n_features") < F.col("page_size")))
+
+
+def _together(waves: list[DataFrame]) -> DataFrame:
     pages = waves[0]
-    for w in waves[1:]:
-        pages = pages.unionByName(w)
+    for more in waves[1:]:
+        pages = pages.unionByName(more)
     return pages
+
+
+def _waves_table(lake: Lakehouse) -> str:
+    return lake.product.table(lake.product.bronze_layer, "_fetched_waves")
+
+
+def _noted_waves(lake: Lakehouse, scan_id: str) -> dict[int, tuple[str, int]]:
+    """Where the pages of each noted wave are stored, and the offset behind them, by first offset."""
+    table = _waves_table(lake)
+    if not lake.exists(table):
+        return {}
+    return {r.first_offset: (r.path, r.next_offset) for r in lake.table(table).where(F.col("scan_id") == scan_id).collect()}
+
+
+def _note_wave(lake: Lakehouse, scan_id: str, first: int, following: int, pages: DataFrame) -> None:
+    """Store a wave's pages for good, then note them: a stop in between only costs fetching them again."""
+    path = f"{lake.root}/_fetched_pages/{uuid.uuid4().hex}"
+    pages.write.parquet(path)
+    row = (scan_id, first, following, path)
+    lake.append_table(lake.spark.createDataFrame([row], "scan_id string, first_offset long, next_offset long, path string"), _waves_table(lake))

@@ -74,7 +74,7 @@ def _record_hash() -> Column:
     return F.xxhash64(*PAGES_SCHEMA.names)
 
 
-def _page_facts(pages: DataFrame) -> DataFrame:
+def page_facts(pages: DataFrame) -> DataFrame:
     """Classify every record: status, body shape, feature count and bad-page reason.
 
     The body is dropped here; a hash of the record stands for it, to break ties between
@@ -120,7 +120,7 @@ def counted_pages(pages: DataFrame) -> DataFrame:
 
     Every later step of a scan walk (gaps, stops, reads) reads this one slim copy.
     """
-    return materialize(_counted_records(_page_facts(pages)))
+    return materialize(_counted_records(page_facts(pages)))
 
 
 def scan_reads(pages: DataFrame, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from featurelake.plans import jobs
 from featurelake.sinks.tables import Lakehouse
 from featurelake.sources.live import fetch_scan, request_params, source_filter
@@ -75,3 +77,28 @@ def test_product_filter_matches_recorded_scans(spark, data_root):
     assert CHAPTERS.where_clause() == "State IN ('CA','OR','WA')"
     recorded = read_pages(spark, os.path.join(data_root, "sf0.01", "feature_pages.parquet"))
     assert {r.where_clause for r in recorded.select("where_clause").distinct().collect()} == {CHAPTERS.where_clause()}
+
+
+def test_a_stopped_scan_goes_on_with_the_next_page(spark, tmp_path):
+    """Made-up service that changes between two fetches, which shows what is asked for again."""
+    root, lake = str(tmp_path / "svc"), Lakehouse.scratch(spark)
+
+    def fetch(**options):
+        return fetch_scan(spark, "https://service.example/query", "1=1", page_size=2, wave=2, transport="files", root=root,
+                          scan_id="scan", lake=lake, **options)
+
+    _service(root, 9, 2, broken={6: (500, "")})
+    with pytest.raises(RuntimeError):
+        fetch(max_waves=1)
+    for offset in (0, 2):
+        os.remove(os.path.join(root, f"{offset}.json"))
+    # The second wave holds a failed page, so it is fetched but not noted.
+    assert [r.first_bad_offset for r in failed_scans(fetch()).collect()] == [6]
+    _service(root, 9, 2)
+    os.remove(os.path.join(root, "0.json"))
+    for _ in range(2):
+        pages = fetch()
+        assert sorted(r.request_offset for r in pages.collect()) == [0, 2, 4, 6, 8, 10]
+        assert failed_scans(pages).count() == 0
+        _service(root, 0, 2)
+    assert jobs.ingest(lake, pages).landed.count() == 9
