@@ -18,6 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from featurelake.session import ship_package
+
 SPACE = "▁"
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 400_000
@@ -170,6 +172,7 @@ def _with_column(df: DataFrame, name: str, data_type, column) -> DataFrame:
                 part = batch.slice(at, 512)
                 yield part.append_column(name, column(part))
 
+    ship_package(df.sparkSession)
     return kept.mapInArrow(add, schema)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from featurelake.llm.components import connected_components
+from featurelake.session import ship_package
 from featurelake.sinks.tables import materialize
 
 BITS = 64
@@ -55,6 +56,7 @@ def fingerprint(text: Column, shingle: int) -> Column:
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(text, shingle) for text in texts], dtype="int64")
 
+    ship_package()
     return simhash(F.coalesce(text, F.lit("")).cast("binary"))
 
 

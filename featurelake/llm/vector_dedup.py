@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.llm.components import connected_components
+from featurelake.session import ship_package
 from featurelake.sinks.tables import materialize
 
 #: Members that one task compares at a time; larger buckets are compared block by block.
@@ -114,6 +115,7 @@ def embedding_near_dedup(vectors: DataFrame, threshold: float = 0.93, recall: fl
     classes = keyed.where("sound").groupBy("k1", "k2").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first(F.transform("embedding", lambda x: x.cast("double"))).alias("vector"))
+    ship_package(vectors.sparkSession)
     classes = materialize(classes)
     projections, tables = table_plan(classes.count(), threshold, recall, width)
     signed = materialize(classes.select("id", "copies", "label", "vector").mapInArrow(
