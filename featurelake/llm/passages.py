@@ -1,13 +1,15 @@
 """Remove passages that occur earlier in the corpus, by bucket-pointer refinement.
 
-Suffixes are put into buckets by their first 25 bytes.  A bucket is refined by the bucket
-identifiers that hold 25 and then 50 bytes further on, so two steps tell apart strings of 100
-bytes.  Identifiers are hashes of what the bucket holds, which every task works out alone.
+Suffixes are put into buckets by their first 25 bytes.  A bucket is refined by sorting it on
+the bucket identifiers that hold 25 and 50 bytes further on.  Identifiers are hashes of what
+the bucket holds, which every task works out alone.
 
 To sort only a few suffixes, each 100-byte string is filed under the least of the
 identifiers inside it.  Neighbouring strings mostly share it and form one cell; equal strings
-always do.  Cells that repeat as a whole are settled by one comparison, and only where a
-bucket holds different cells are their strings compared one by one.
+always do.  Cells that repeat as a whole are settled by one comparison.  A bucket that holds
+different cells is refined by three of the neighbouring identifiers, one set for each part of
+the string that its least identifier can stand in.  Only cells that still share a refined
+bucket have their strings compared one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from featurelake.sinks.tables import materialize
 
 LENGTH = 100
 GRAM = LENGTH // 4
+#: How far into a 100-byte string its least identifier can stand, in three parts.  In each part
+#: the string holds 75 certain bytes, which begin this many bytes before the identifier.
+PARTS = {"after": (0, GRAM, 0), "around": (GRAM + 1, 2 * GRAM - 1, GRAM), "before": (2 * GRAM, 3 * GRAM, 2 * GRAM)}
 #: Bytes worked on at a time, so that memory does not grow with a text.
 SEGMENT = 1 << 20
 
@@ -37,8 +42,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def identifiers(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers of the 25-byte and of the 100-byte string at each offset."""
+def identifiers(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket identifiers of the 25-byte, 50-byte and 100-byte string at each offset."""
     part = {1: _BYTE[raw]}
     for size in (1, 2, 4, 8):
         part[2 * size] = part[size][:-size] + part[size][size:] * _ODD[1] ** np.uint64(size)
@@ -46,7 +51,7 @@ def identifiers(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     power = [_ODD[1] ** np.uint64(k) for k in (16, 24)]
     gram = _mixed(part[16][:n] + part[8][16:16 + n] * power[0] + part[1][24:24 + n] * power[1])
     double = _mixed(gram[:-GRAM] + gram[GRAM:] * _ODD[2])
-    return gram, _mixed(double[:-2 * GRAM] + double[2 * GRAM:] * _ODD[3])
+    return gram, double, _mixed(double[:-2 * GRAM] + double[2 * GRAM:] * _ODD[3])
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -57,14 +62,29 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(out[:len(values) - width + 1], out[width - size:])
 
 
+def _refined(gram: np.ndarray, double: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How far behind its start each cell has its least identifier, and the cell's refined bucket for each of ``PARTS``.
+
+    Refined buckets are numbers of 31 bits, 0 where the cell has no string of that part.
+    """
+    depth = np.lib.stride_tricks.sliding_window_view(gram, LENGTH - GRAM + 1)[start].argmin(axis=1)
+    refined = []
+    for low, high, back in PARTS.values():
+        begin = np.clip(start + depth - back, 0, len(double) - GRAM - 1)
+        key = _mixed(double[begin] + gram[begin + 2 * GRAM] * _ODD[3]) >> np.uint64(33) | np.uint64(1)
+        refined.append(np.where((depth - count < high) & (depth >= low), key, np.uint64(0)).astype(np.int64))
+    return depth, *refined
+
+
 def cells(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(least, cell, start, count, folded)`` for the 100-byte strings of one segment.
+    """``(least, cell, start, count, folded, depth, after, around, before)`` for the 100-byte strings of one segment.
 
     ``least`` is the bucket, ``cell`` identifies all bytes of the cell, ``count`` is its number
-    of strings, and ``folded`` marks cells that can hold one string twice.
+    of strings, and ``folded`` marks cells that can hold one string twice.  The rest is from
+    ``_refined``.
     """
     width = LENGTH - GRAM + 1
-    gram, full = identifiers(raw)
+    gram, double, full = identifiers(raw)
     least = _sliding(gram, width, np.minimum)
     change = np.flatnonzero(least[1:] != least[:-1]) + 1
     start = np.concatenate([[0], change])
@@ -80,7 +100,7 @@ def cells(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     chosen = np.flatnonzero(gram == _sliding(padded, width, np.maximum))
     again = (gram[chosen][1:] == gram[chosen][:-1]) & (np.diff(chosen) < width)
     folded = np.isin(least[start], gram[chosen][1:][again]) if again.any() else np.zeros(len(start), bool)
-    return least[start], cell, start, count, folded
+    return least[start], cell, start, count, folded, *_refined(gram, double, start, count)
 
 
 def _segments(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -106,23 +126,24 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, docs = [], []
         for doc, text in zip(batch.column("doc_id"), batch.column("raw"), strict=True):
             for at, raw in _segments(text.as_buffer()):
-                least, cell, start, count, folded = cells(raw)
-                found.append((least, cell, start + at, count, folded))
+                least, cell, start, *rest = cells(raw)
+                found.append((least, cell, start + at, *rest))
                 docs.append(np.full(len(start), doc.as_py(), dtype=np.int64))
         if found:
-            least, cell, start, count, folded = (np.concatenate(x) for x in zip(*found, strict=True))
+            least, cell, start, count, folded, depth, after, around, before = (np.concatenate(x) for x in zip(*found, strict=True))
             doc = np.concatenate(docs)
             known = _settle(least, cell, doc, start)
             least = np.where(known, _mixed(cell + doc.astype(np.uint64) * _ODD[1] + start.astype(np.uint64)), least)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(least.view(np.int64)), pa.array(cell.view(np.int64)), pa.array(doc), pa.array(start),
-                 pa.array((count * 4 + folded * 2 + known).astype(np.int32))], ["least", "cell", "doc_id", "start", "packed"])
+                 pa.array(around << 32 | depth << 16 | count * 4 + folded * 2 + known), pa.array(after << 32 | before)],
+                ["least", "cell", "doc_id", "start", "packed", "sides"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The 100-byte strings of the cells to look into."""
     for batch in batches:
-        keys, docs, at = [], [], []
+        keys, checks, docs, at = [], [], [], []
         for doc, text, mixed in zip(batch.column("doc_id"), batch.column("raw"), batch.column("mixed"), strict=True):
             if not mixed.is_valid or not len(mixed.values):
                 continue
@@ -132,15 +153,18 @@ def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if own.any():
                     n = count[own].astype(np.int64)
                     places = np.repeat(start[own] - base - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    keys.append(identifiers(raw)[1][places])
+                    _, double, full = identifiers(raw)
+                    keys.append(full[places])
+                    checks.append(_mixed(double[places] * _ODD[0] + double[places + 2 * GRAM]))
                     at.append(places + base)
                     docs.append(np.full(len(places), doc.as_py(), dtype=np.int64))
         if keys:
-            key, doc, place = np.concatenate(keys), np.concatenate(docs), np.concatenate(at)
-            known = _settle(key, key, doc, place)
+            key, check, doc, place = (np.concatenate(x) for x in (keys, checks, docs, at))
+            known = _settle(key, check, doc, place)
             key = np.where(known, _mixed(key + doc.astype(np.uint64) * _ODD[1] + place.astype(np.uint64)), key)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(place), pa.array(known)],
-                                             ["key", "doc_id", "start", "known"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(doc), pa.array(place), pa.array(known)],
+                ["key", "check", "doc_id", "start", "known"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,28 +204,38 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     ship_package(docs.sparkSession)
-    found = source.where("doc_id IS NOT NULL").mapInArrow(_cell_rows, "least long, cell long, doc_id long, start long, packed int")
+    found = source.where("doc_id IS NOT NULL").mapInArrow(
+        _cell_rows, "least long, cell long, doc_id long, start long, packed long, sides long")
     bucket, same = Window.partitionBy("least"), Window.partitionBy("least", "cell")
     place = F.struct("doc_id", "start")
+    known, folded = F.col("packed").bitwiseAND(1) > 0, F.col("packed").bitwiseAND(2) > 0
     judged = (
-        found.repartition("least").withColumn("earlier", F.min(place).over(same) < place)
+        found.repartition("least").withColumn("earlier", (F.min(place).over(same) < place) | known)
         .withColumn("several", F.min("cell").over(bucket) != F.max("cell").over(bucket))
+        .withColumn("loose", F.max(folded).over(bucket))
+        .where(F.col("earlier") | folded | F.col("several"))
     )
-    known, folded = F.col("packed").bitwiseAND(1) > 0, F.col("packed").bitwiseAND(2) > 0
-    item = F.struct("start", F.shiftright("packed", 2).alias("count"))
-    whole = F.col("earlier") | known
-    marked = judged.where(whole | folded | F.col("several")).groupBy("doc_id").agg(
-        F.collect_list(F.when(whole, item)).alias("whole"), F.collect_list(F.when(~whole, item)).alias("mixed"))
-
-    touched = source.join(marked, "doc_id", "left")
-    touched = materialize(touched.select(
-        "doc_id", F.octet_length("raw").cast("long").alias("n_bytes"), "whole", "mixed", "raw"))
-    strings = touched.where(F.size("mixed") > 0).select("doc_id", "raw", "mixed").mapInArrow(
-        _string_rows, "key long, doc_id long, start long, known boolean")
-    repeated = strings.repartition("key").withColumn("earlier", F.min(place).over(Window.partitionBy("key")) < place).where("known OR earlier")
-    single = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("single"))
-    changed = touched.where("whole IS NOT NULL").select("doc_id", "n_bytes", "raw", "whole").join(single, "doc_id", "left")
+    start, count, depth = F.col("start"), F.shiftright(F.col("packed").bitwiseAND(0xFFFF), 2), F.shiftright("packed", 16).bitwiseAND(0xFFFF)
+    cell = F.struct("start", count.alias("count"))
+    refined = {"after": F.shiftright("sides", 32), "around": F.shiftright("packed", 32), "before": F.col("sides").bitwiseAND(0xFFFFFFFF)}
+    parts = []
+    for name, (low, high, _) in PARTS.items():
+        # A repeated cell goes as a whole, so its first copy alone stands for it in the refined buckets.
+        judged = judged.withColumn(name, F.when(~F.col("earlier"), refined[name]))
+        first, last = F.greatest(start, start + depth - high), F.least(start + count - 1, start + depth - low)
+        shared = (F.col(name) > 0) & (F.count("*").over(Window.partitionBy("least", name)) > 1)
+        parts.append(F.when(shared, F.struct(first.alias("start"), (last - first + 1).alias("count"))))
+    looked_into = F.when(F.col("earlier"), F.array()).when(F.col("loose"), F.array(cell)).otherwise(F.array_compact(F.array(*parts)))
+    judged = judged.withColumn("mixed", looked_into).where(F.col("earlier") | (F.size("mixed") > 0))
+    marked = materialize(judged.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("earlier"), cell)).alias("whole"), F.flatten(F.collect_list("mixed")).alias("mixed")))
+
+    strings = source.join(marked.where(F.size("mixed") > 0).select("doc_id", "mixed"), "doc_id").mapInArrow(
+        _string_rows, "key long, check long, doc_id long, start long, known boolean")
+    first = F.min(place).over(Window.partitionBy("key", "check"))
+    single = materialize(strings.repartition("key").withColumn("earlier", first < place).where("known OR earlier").groupBy("doc_id").agg(
+        F.collect_list("start").alias("single")))
+    cuts = marked.select("doc_id", "whole").join(single, "doc_id", "left").where("size(whole) > 0 OR single IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cut = changed.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-    none = F.lit(0).cast("long")
-    return cut.union(touched.where("whole IS NULL").select("doc_id", "n_bytes", none, none, "raw"))
+    return source.join(cuts, "doc_id", "left").select("doc_id", F.octet_length("raw").cast("long").alias("n_bytes"), "raw", "whole", "single").mapInArrow(
+        _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
