@@ -104,7 +104,9 @@ def embedding_near_dedup(vectors: DataFrame, threshold: float = 0.93, recall: fl
     closer ones with more.  ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest id that links reach.  Vectors without a label, NULL,
     empty or zero vectors and those with a NULL, NaN or infinite component link with nothing,
-    nor do vectors of different length.  Repeated rows count as vectors of their own.
+    nor do vectors of different length.  Repeated rows count as vectors of their own, and so
+    do different vectors under one ``vec_id``.  Rows without a ``vec_id`` link like any other,
+    but name a component only when it holds no id at all; its ``component_id`` is then NULL.
     """
     sound = F.coalesce(
         F.col("label").isNotNull() & (F.size("embedding") > 0)
@@ -113,10 +115,10 @@ def embedding_near_dedup(vectors: DataFrame, threshold: float = 0.93, recall: fl
     keyed = vectors.select("vec_id", "label", "embedding", sound.alias("sound")).withColumns(
         {"k1": F.xxhash64("label", "embedding"), "k2": F.xxhash64(F.lit(seed), "embedding", "label")})
     classes = keyed.where("sound").groupBy("k1", "k2").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first(F.transform("embedding", lambda x: x.cast("double"))).alias("vector"))
     ship_package(vectors.sparkSession)
-    classes = materialize(classes)
+    classes = materialize(classes.withColumn("id", F.monotonically_increasing_id()))
     projections, tables = table_plan(classes.count(), threshold, recall, width)
     signed = materialize(classes.select("id", "copies", "label", "vector").mapInArrow(
         _signatures(projections, tables, width, seed), "id long, copies long, label int, unit array<double>, keys array<long>"))
@@ -134,13 +136,15 @@ def embedding_near_dedup(vectors: DataFrame, threshold: float = 0.93, recall: fl
 
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
+    joined = classes.join(components, F.col("id") == F.col("node"), "left").select(
+        "k1", "k2", "id", "first_id", "copies", F.coalesce("component", "id").alias("component"))
+    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = (
-        classes.select("k1", "k2", "id", "copies").join(linked, "id", "left")
-        .join(components, F.col("id") == F.col("node"), "left")
+        joined.join(linked, "id", "left").join(smallest, "component")
         .select("k1", "k2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.coalesce("component", "id").alias("component_id"), F.lit(True).alias("sound"))
+                "component_id", F.lit(True).alias("sound"))
     )
-    component = F.coalesce("component_id", "vec_id")
+    component = F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return keyed.join(named, ["k1", "k2", "sound"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))

@@ -80,3 +80,10 @@ def test_vector_links_equal_all_pairs(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_near_dedup(table, recall=0.9999).collect()}
     assert found == {i: (sum(i in pair for pair in links), roots[i], roots[i] == i) for i in units}
     assert embedding_near_dedup(table.limit(0)).count() == 0
+
+
+def test_vectors_without_or_with_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.01]), (3, [1.0, 0.02]), (7, [0.0, 1.0]), (7, [-1.0, 0.0]), (None, [0.0, -1.0])]
+    table = spark.createDataFrame([(i, vector, 1) for i, vector in rows], "vec_id long, embedding array<double>, label int")
+    found = sorted(map(tuple, embedding_near_dedup(table, recall=0.9999).collect()), key=str)
+    assert found == sorted([(None, 2, 3, False), (5, 2, 3, False), (3, 2, 3, True), (7, 0, 7, True), (7, 0, 7, True), (None, 0, None, True)], key=str)
