@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space: space and the characters 0x09 to 0x0D.
@@ -21,6 +21,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """These names for working columns, with underscores in front until no column of ``docs`` has them."""
+    taken, mark = {name.lower() for name in docs.columns}, "_"
+    while any(mark + name.lower() in taken for name in names):
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for NULL or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))
