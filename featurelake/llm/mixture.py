@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import words
+from featurelake.llm.common import free_names, words
 from featurelake.sinks.tables import materialize
 
 #: Buckets of the shuffle order; only one bucket per leaf has to be sorted.
@@ -31,11 +31,13 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, float]
     Among siblings the shares are ``min(capacity, weight * level)`` for the one water level
     that spends the parent's budget.
     """
+    for depth in range(1, len(levels) + 1):  # what is left out supplies nothing to its parents either
+        supply = supply.where(_weight(levels[:depth], weights) > 0)
     parents = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
         nodes = supply.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
-        nodes = nodes.withColumn("weight", _weight(path, weights)).where("weight > 0")
+        nodes = nodes.withColumn("weight", _weight(path, weights))
         nodes = nodes.join(parents, path[:-1]) if parents is not None else nodes.withColumn("above", F.lit(float(budget)))
         siblings = Window.partitionBy(*path[:-1])
         order = siblings.orderBy(F.col("capacity") / F.col("weight"), path[-1])
@@ -91,9 +93,10 @@ def take_mixture(docs: DataFrame, levels: list[Column], weights: dict[str, float
     ``levels`` are the tree's levels as columns of ``docs``; ``options`` are those of
     ``mix_sources``.  Rows that share an id, a text and their levels share their epochs.
     """
+    row_key, epochs, epoch = free_names(docs, "row", "epochs", "epoch")
     names = [f"level_{i}" for i in range(len(levels))]
     row = F.struct("doc_id", F.xxhash64("text", *levels).alias("content"))
     keyed = docs.select(row.alias("doc_id"), "text", *[level.alias(name) for level, name in zip(levels, names, strict=True)])
-    taken = mix_sources(keyed, names, weights, **options).groupBy(F.col("doc_id").alias("_row")).agg(F.sum("epochs").alias("_epochs"))
-    rows = docs.withColumn("_row", row).dropDuplicates(["_row"]).join(taken, "_row")
-    return rows.withColumn("_epoch", F.explode(F.sequence(F.lit(1).cast("long"), "_epochs"))).select(*docs.columns)
+    taken = mix_sources(keyed, names, weights, **options).groupBy(F.col("doc_id").alias(row_key)).agg(F.sum("epochs").alias(epochs))
+    rows = docs.withColumn(row_key, row).dropDuplicates([row_key]).join(taken, row_key)
+    return rows.withColumn(epoch, F.explode(F.sequence(F.lit(1).cast("long"), epochs))).select(*docs.columns)
