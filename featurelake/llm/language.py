@@ -25,7 +25,10 @@ TRIGRAMS = 1 << 15
 TRAINING_TEXTS = 1000
 #: Trigrams overlap, so a long text counts as this many independent ones at most.
 TEXT_WEIGHT = 50
-_HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+_OPENING = re.compile(rb"<(?:(script|style)\b|(!--))?", re.IGNORECASE)
+#: What ends a script, a style, a comment and any other tag.
+_CLOSING = {b"script": re.compile(rb"</script\s*>", re.IGNORECASE), b"style": re.compile(rb"</style\s*>", re.IGNORECASE),
+            b"!--": re.compile(rb"-->"), b"": re.compile(rb">")}
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -35,8 +38,26 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def visible(html: bytes) -> bytes:
-    """The text of a page without tags, scripts, styles and comments."""
-    return b" ".join(_HIDDEN.sub(b" ", html).split())
+    """The text of a page without tags, scripts, styles and comments.
+
+    What is never closed counts as a plain tag, and a tag that is never closed as text.  A
+    closing mark once missed is not looked for again, so the time is linear in the page.
+    """
+    shown, at, missing = [], 0, set()
+    while opening := _OPENING.search(html, at):
+        shown.append(html[at:opening.start()])
+        for mark in ((opening[1] or opening[2] or b"").lower(), b""):
+            closing = None if mark in missing else _CLOSING[mark].search(html, opening.end() if mark else opening.start())
+            if closing:
+                break
+            missing.add(mark)
+        else:
+            shown.append(html[opening.start():])
+            break
+        at = closing.end()
+    else:
+        shown.append(html[at:])
+    return b" ".join(b" ".join(shown).split())
 
 
 def fit_trigrams(texts: DataFrame, rows: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
@@ -95,11 +116,14 @@ def detect_languages(pages: DataFrame, texts: DataFrame, pull: float = 5.0) -> D
 
     ``texts(text, lang)`` are labelled texts.  ``text_language`` is the verdict of the text
     alone.  Pages without text, declared language or address rely on what is left, at last
-    on how common each language is; without labelled texts the language is NULL.
+    on how common each language is; without labelled texts the language is NULL.  Of equally
+    likely languages the first by name is taken.  Repeated rows are pages of their own; an
+    empty table gives an empty result.
     """
+    tag = F.regexp_extract(F.coalesce("html", F.lit("")), "(?i)<html([^>]*)", 1)
     placed = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"), url_host(F.col("url")).alias("host"),
-        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})", 1)).alias("declared"))
+        F.lower(F.regexp_extract(tag, r"(?i)\slang\s*=\s*[\"']?([a-z]{2,3})", 1)).alias("declared"))
     ship_package(pages.sparkSession)
     langs, model = fit_trigrams(texts)
     if not langs:
