@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import SPACE, let, words
+from featurelake.llm.common import SPACE, free_names, let, words
 from featurelake.sinks.tables import materialize
 
 WINDOW = 5
@@ -72,8 +72,9 @@ def text_counts(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without outer white space, case and the values of its numbers."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACE))), "[0-9]+", "0"))
+    """Hash of a line without outer white space, case and, beside letters, the values of its numbers."""
+    plain = F.lower(F.btrim(line, F.lit(SPACE)))
+    return F.xxhash64(F.when(plain.rlike(r"\p{L}"), F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain))
 
 
 def frequent_lines(docs: DataFrame, max_documents: int = 10) -> DataFrame:
@@ -105,30 +106,31 @@ def line_frequency_filter(docs: DataFrame, max_documents: int = 10, min_words: i
     host; repeated rows get the same verdict; input columns of these names are replaced.
     """
     frequent = materialize(frequent_lines(docs, max_documents))
+    cut, cut_id, cut_content, cut_host, text_key, source_key = free_names(docs, "cut", "id", "content", "host", "text_key", "source_key")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("content"), F.coalesce("source", F.lit("")).alias("host"),
                         F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     removed = (
         keyed.withColumn("line", _line_key(F.col("raw"))).join(frequent, ["host", "line"])
         .where(~F.col("first_id").eqNullSafe(F.col("doc_id")))
         .groupBy("doc_id", "content", "host")
-        .agg(F.sort_array(F.collect_set(F.struct("at", F.size(words(F.col("raw"))).alias("n")))).alias("_cut"))
-        .select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("host").alias("_host"), "_cut")
+        .agg(F.sort_array(F.collect_set(F.struct("at", F.size(words(F.col("raw"))).alias("n")))).alias(cut))
+        .select(F.col("doc_id").alias(cut_id), F.col("content").alias(cut_content), F.col("host").alias(cut_host), cut)
     )
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     counted = docs.drop(*counts).select(
-        "*", F.inline(F.array(text_counts(F.col("text")))), F.xxhash64("text").alias("_text_key"),
-        F.coalesce("source", F.lit("")).alias("_source_key"))
-    joined = counted.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_content"))
-                          & (F.col("_source_key") == F.col("_host")), "left")
-    n_removed = F.coalesce(F.aggregate("_cut", F.lit(0), lambda total, cut: total + cut["n"]), F.lit(0)).cast("long")
+        "*", F.inline(F.array(text_counts(F.col("text")))), F.xxhash64("text").alias(text_key),
+        F.coalesce("source", F.lit("")).alias(source_key))
+    joined = counted.join(removed, F.col("doc_id").eqNullSafe(F.col(cut_id)) & (F.col(text_key) == F.col(cut_content))
+                          & (F.col(source_key) == F.col(cut_host)), "left")
+    n_removed = F.coalesce(F.aggregate(cut, F.lit(0), lambda total, line: total + line["n"]), F.lit(0)).cast("long")
     left = F.col("n_words") - n_removed
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return joined.withColumns({
         "base_failed": failed,
         "n_removed_words": n_removed,
-        "clean_text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_cut"))),
+        "clean_text": F.when(F.col(cut).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(cut))),
         "kept": ~failed & (left >= min_words) & (left >= min_left * F.col("n_words")),
-    }).drop("_cut", "_id", "_content", "_host", "_text_key", "_source_key")
+    }).drop(cut, cut_id, cut_content, cut_host, text_key, source_key)
 
 
 def _without(text: Column, cuts: Column) -> Column:

@@ -52,7 +52,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     number = F.regexp_extract("url", r"://[^/?#]*/[^/?#]*/([0-9]{1,18})", 1)
     pages = _table(spark, sf_dir, "pages").select("page_id", "url", number.try_cast("bigint").alias("doc_id"))
-    labels = _table(spark, sf_dir, "labels").select("doc_id", F.greatest("toxic", 1 - F.col("quality")).cast("long").alias("bad"))
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.greatest("toxic", 1 - F.col("quality")).cast("long").alias("bad")).groupBy("doc_id").agg(F.max("bad").alias("bad"))
     return filter_urls(pages.join(labels, "doc_id", "left")).select(
         "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low", "n_labelled")
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from featurelake.llm.common import free_names
 from featurelake.llm.components import connected_components
 from featurelake.session import ship_package
 from featurelake.sinks.tables import materialize
@@ -208,8 +209,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     Rows that repeat an id and a text count as one.  Rows with a NULL ``doc_id`` only stay
     when no other row has their fingerprint.
     """
+    doc, key = free_names(docs, "doc", "row")
     alone = F.when(F.col("component_id").isNull(), F.col("print"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("row").alias("_row")))
-    stay = _grouped(docs, shingle, max_bits).groupBy("component_id", alone).agg(first.alias("first")).select("first._id", "first._row")
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_row": F.xxhash64("doc_id", "text")})
-    return keyed.join(materialize(stay), ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias(doc), F.col("row").alias(key)))
+    stay = _grouped(docs, shingle, max_bits).groupBy("component_id", alone).agg(first.alias("first")).select(f"first.{doc}", f"first.{key}")
+    keyed = docs.withColumns({doc: F.coalesce("doc_id", F.lit(0)), key: F.xxhash64("doc_id", "text")})
+    return keyed.join(materialize(stay), [doc, key], "left_semi").dropDuplicates([doc, key]).select(*docs.columns)
