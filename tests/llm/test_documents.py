@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from featurelake.llm.disclosure import find_personal_data, identifiers, redact
 from featurelake.llm.line_frequency import line_frequency_filter
+from featurelake.llm.mixture import take_mixture
 from featurelake.llm.passages import remove_repeated_passages
+from featurelake.llm.simhash import keep_one_per_group
 from tests.llm.rows import documents, prose, texts
 
 
@@ -99,6 +103,30 @@ def test_terms_disclose_identifiers_that_stand_in_one_text(spark):
     assert found.pop(7) == {"Quillon", "quill@mail.example.org"} and not any(found.values())
 
 
+def test_disclosing_terms_do_not_depend_on_the_size_of_the_corpus(spark):
+    text = "Quillon at quill@mail.example.org bought the xylograph from a catalogue yesterday"  # made up for the test
+    for size in (1_000, 100_000):
+        others = spark.range(1, size).select(F.col("id").alias("doc_id"), F.concat(F.lit("please write to someone "), "id").alias("text"))
+        docs = others.union(spark.createDataFrame([(0, text)], "doc_id long, text string"))
+        spans = find_personal_data(docs).where("doc_id = 0").first().spans
+        assert [text[s.start:s.end] for s in spans] == ["Quillon", "quill@mail.example.org"]
+
+
+def test_long_words_before_an_address_take_linear_time():
+    start = time.monotonic()
+    assert identifiers("a" * 5_000_000 + "@ " + "b," * 2_500_000 + "@x.example") == []
+    assert identifiers("a" * 5_000_000 + "@x.example") == [(0, 0, 5_000_010)]
+    assert time.monotonic() - start < 20
+
+
+def test_working_columns_do_not_clash_with_those_of_the_table(spark):
+    names = ["_key", "_content", "_spans", "_id", "_host", "_cut", "_row", "_doc", "_epoch", "_epochs", "__key", "_text_key"]
+    docs = documents(spark).withColumns({name: F.lit(name) for name in names})
+    for made in (redact(docs), line_frequency_filter(docs), keep_one_per_group(docs), take_mixture(docs, [F.col("lang")])):
+        rows = made.select(*names).distinct().collect()
+        assert [tuple(row) for row in rows] == [tuple(names)]
+
+
 def test_disclosing_terms_go_wherever_they_stand_in_the_document(spark):
     rows = [f"Zebulon\n{prose(i, 60)}\nplease write to zeb@mail.example.org\n{prose(i + 9, 60)} zebulon {i}" for i in range(6)]  # made up for the test
     rows += [f"{prose(i, 20)} please write to someone {i}" for i in range(50, 90)]
@@ -119,6 +147,17 @@ def plain_removal(rows: list[str | None]) -> dict[int, tuple]:
     return out
 
 
+def test_passages_that_share_only_part_of_a_bucket(spark):
+    """Shared runs of 95 to 130 bytes at all distances from other shared text."""
+    rng, common = random.Random(8), prose(70, 4000)
+    rows = []
+    for _ in range(300):
+        at, n = rng.randrange(400), rng.randrange(95, 131)
+        rows.append(prose(rng.random(), 12, 9) + common[at:at + n] + prose(rng.random(), 12, 9) + common[at + n // 2:at + n // 2 + 99])
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == plain_removal(rows)
+
+
 def test_repeated_passages_equal_a_byte_by_byte_scan(spark):
     shared = prose(77, 80)
     rows = texts() + [prose(i, 50) + shared[i:] + prose(i + 100, 20) for i in range(40)] + ["ab" * 300, "y" + "ab" * 200, shared[:100], shared[:99]]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
 
 import corpus_pipeline
-from featurelake.llm.language import detect_languages, fit_trigrams
-from featurelake.llm.mixture import mix_sources, take_mixture
+from featurelake.llm.language import detect_languages, fit_trigrams, visible
+from featurelake.llm.mixture import leaf_budgets, mix_sources, take_mixture
 from featurelake.llm.queries import piece_model_path
 from featurelake.llm.secrets import scan_secrets, secret_candidates
 from featurelake.llm.sentencepiece import decode_texts, encode_texts, piece_model
@@ -51,6 +52,47 @@ def test_a_short_leaf_leaves_its_share_to_its_siblings_first(spark):
     assert abs(spent["web"] - spent["books"]) <= 100 and any(r.lang == "en" and r.domain == "web" for r in taken)
 
 
+def water_levels(tree: dict, budget: float, weights: dict[str, float], path: str = "") -> dict[str, float]:
+    """Budget of each leaf, poured out to siblings in small drops."""
+    def capacity(node, name: str) -> float:
+        if weights.get(name, 1.0) == 0:
+            return 0.0
+        return sum(capacity(child, f"{name}/{key}") for key, child in node.items()) if isinstance(node, dict) else node
+
+    names = {key: f"{path}/{key}".strip("/") for key in tree}
+    room, got = {key: capacity(tree[key], names[key]) for key in tree}, dict.fromkeys(tree, 0.0)
+    while budget > 1e-6 and (thirsty := [key for key in tree if room[key] - got[key] > 1e-6]):
+        total = sum(weights.get(names[key], 1.0) for key in thirsty)
+        drop = min([budget / total, *((room[key] - got[key]) / weights.get(names[key], 1.0) for key in thirsty)])
+        for key in thirsty:
+            got[key] += drop * weights.get(names[key], 1.0)
+        budget -= drop * total
+    out = {}
+    for key, node in tree.items():
+        out |= water_levels(node, got[key], weights, names[key]) if isinstance(node, dict) else {names[key]: got[key]}
+    return out
+
+
+def test_leaf_budgets_equal_those_poured_out_drop_by_drop(spark):
+    tree = {"web": {"en": 3200.0, "fr": 400.0, "de": 900.0}, "books": {"en": 2500.0, "fr": 50.0}, "code": {"en": 10.0}}
+    leaves = [(domain, lang, int(n)) for domain, langs in tree.items() for lang, n in langs.items()]
+    supply = spark.createDataFrame(leaves, "domain string, lang string, tokens long")
+    for weights in ({}, {"web/en": 0.0}, {"web": 3.0, "books/fr": 5.0, "code": 0.0}):
+        for budget in (100.0, 3600.0, 7000.0):
+            found = {f"{r.domain}/{r.lang}": r.budget for r in leaf_budgets(supply, ["domain", "lang"], weights, budget, 1).collect()}
+            wanted = {leaf: n for leaf, n in water_levels(tree, budget, weights).items() if n or leaf in found}
+            assert found == pytest.approx(wanted, abs=0.01)
+
+
+def test_visible_text_of_odd_pages():
+    assert visible(b"<SCRIPT a>x < y</script >a<!-- > -->b<scripts>c<style>d</style>e<b") == b"a b c e <b"
+    assert visible(b"a<!-- b > c<script> d") == b"a c d"
+    start = time.monotonic()
+    for piece in (b"<!--", b"<script>", b"<", b"</script ", b"<!-- >"):
+        visible(piece * (10_000_000 // len(piece)))
+    assert time.monotonic() - start < 60
+
+
 def test_mixture_rows_keep_their_columns(spark):
     docs = documents(spark)
     taken = take_mixture(docs.union(docs), [docs["lang"], docs["source"]], share=1.0)
