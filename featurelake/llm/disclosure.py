@@ -149,13 +149,14 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, certainty: float, eviden
     counted = materialize(terms.join(rare, "term"))
 
     pair = ["content", "group", "n_entity", "term", "n_term"]
-    side_by_side = counted.withColumn("entity", F.explode("beside")).join(members, ["content", "entity"]).select(*pair, F.lit(1).alias("beside"))
+    side_by_side = counted.withColumn("entity", F.explode("beside")).join(members, ["content", "entity"]).select(*pair).distinct().select(
+        *pair, F.when(F.least("n_term", "n_entity") > 1, 0).otherwise(1).alias("both"), F.lit(1).alias("beside"))
     # Apart from each other, a term and an identifier must meet in two texts at least.
     repeated = members.where("n_entity > 1").select("content", "group", "n_entity").distinct()
-    apart = counted.where("n_term > 1").join(repeated, "content").select(*pair, F.lit(0).alias("beside"))
+    apart = counted.where("n_term > 1").join(repeated, "content").select(*pair, F.lit(1).alias("both"), F.lit(0).alias("beside"))
     most = F.least("n_term", "n_entity")
-    pairs = materialize(side_by_side.union(apart).where(discloses(most, most)).groupBy(*pair).agg(F.max("beside").alias("beside")))
-    telling = pairs.groupBy(*pair[1:]).agg(F.count("*").alias("both"), F.sum("beside").alias("beside")).where(
+    pairs = materialize(side_by_side.union(apart).where(discloses(most, most)))
+    telling = pairs.groupBy(*pair[1:]).agg(F.sum("both").alias("both"), F.sum("beside").alias("beside")).where(
         discloses(F.col("both"), F.col("beside"))).select("group", "term")
     told = pairs.join(telling, ["group", "term"]).select("content", "term").distinct()
     return counted.join(told, ["content", "term"]).groupBy("content").agg(F.flatten(F.collect_list("at")).alias("extra"))
