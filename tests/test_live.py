@@ -8,8 +8,9 @@ import os
 import pytest
 
 from featurelake.plans import jobs
-from featurelake.sinks.tables import Lakehouse
-from featurelake.sources.live import fetch_scan, request_params, source_filter
+from featurelake.sinks.tables import Lakehouse, materialize
+from featurelake.sources import live
+from featurelake.sources.live import Scan, fetch_scan, fetch_scans, request_params, source_filter
 from featurelake.sources.pages import failed_scans, paged_scan
 
 
@@ -102,3 +103,21 @@ def test_a_stopped_scan_goes_on_with_the_next_page(spark, tmp_path):
         assert failed_scans(pages).count() == 0
         _service(root, 0, 2)
     assert jobs.ingest(lake, pages).landed.count() == 9
+
+
+def test_long_scans_take_few_waves_together(spark, tmp_path, monkeypatch):
+    """Waves grow with what was read, and all scans share them."""
+    waves = []
+    monkeypatch.setattr(live, "materialize", lambda df: waves.append(df) or materialize(df))
+    sizes = {"empty": 0, "short": 3, "long": 80}
+    for scan_id, n_features in sizes.items():
+        _service(str(tmp_path / scan_id), n_features, 2)
+    scans = [Scan(scan_id, "https://service.example/query", "1=1", 2, str(tmp_path / scan_id)) for scan_id in sizes]
+    pages = fetch_scans(spark, scans, wave=2, transport="files")
+    read = {scan_id: [] for scan_id in sizes}
+    for r in paged_scan(pages).orderBy("request_offset").collect():
+        read[r.scan_id].append((r.request_offset, r.n_features))
+    assert read == {scan_id: [(at, min(2, n - at)) for at in range(0, n + 1, 2)] for scan_id, n in sizes.items()}
+    assert len(waves) == 5
+    # No lane asks for a second page behind the end.
+    assert pages.where("scan_id = 'long' AND request_offset > 80").count() <= 1
