@@ -2,7 +2,9 @@
 
 A position's best path ends in the one piece that the merge rules allow after the path before
 it.  The encoder keeps the positions of the last ``max_length`` characters, which is as far
-back as any piece reaches, and hands out ids as soon as all paths from there meet.
+back as any piece reaches, and hands out ids as soon as all paths from there meet.  The new
+words of a batch are searched in alphabetical order, each from where it differs from the word
+before it.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,20 @@ from featurelake.session import ship_package
 SPACE = "▁"
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 400_000
+#: Characters of the texts whose new words are searched together.
+TOGETHER = 4_000_000
+
+
+class PackedPieces(dict):
+    """Ids of each piece met so far, as the bytes of 32-bit integers."""
+
+    def __init__(self, ids_of: Callable[[str], Iterable[int]]):
+        super().__init__()
+        self.ids_of = ids_of
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = array("i", self.ids_of(piece)).tobytes()
+        return found
 
 
 class RememberedWords(dict):
@@ -68,6 +85,7 @@ class PieceModel:
         self._learnt = 0
         lines = not any("\n" in piece for piece in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lines else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self._packed = PackedPieces(self._spelled)
         self._words = RememberedWords(self.stream, 4 * self.max_length)
         probe = " Ａ  fiﬁ  x\n"
         if np.frombuffer(self.encode(probe), np.int32).tolist() != library.encode(probe):
@@ -95,30 +113,34 @@ class PieceModel:
         self._learnt += 1
         return fits
 
+    def _last_piece(self, window: str, size: int, back: list[tuple[int, str] | None]) -> tuple[int, str] | None:
+        """Where the last piece of the window's first ``size`` characters begins, and that piece."""
+        after = self._after
+        # The merge rules allow one last piece only, so the search may begin with the shortest.
+        for start in range(size - 1, -1, -1):
+            piece = window[start:size]
+            known = after.get(piece)
+            if known is None:
+                if start < size - 1:
+                    return None  # no piece ends like this
+                known = after[piece] = {}  # a character without a piece, spelled in bytes
+            if known is not False and back[start]:
+                before = back[start][1]
+                fits = known.get(before)
+                if fits or fits is None and self._learn(before, piece):
+                    return start, piece
+        return None
+
     def stream(self, text: Iterable[str]) -> Iterator[int]:
         """Ids of a text given character by character, held back only until paths meet."""
-        after, reach = self._after, self.max_length
+        reach = self.max_length
         window, first = "", 0  # the characters from position ``first`` on
         back: list[tuple[int, str] | None] = [(0, "")]  # for each position of the window, where its last piece begins
         for char in text:
             window += char
             size = len(window)
-            found = None
-            # The merge rules allow one last piece only, so the search may begin with the shortest.
-            for start in range(size - 1, -1, -1):
-                piece = window[start:]
-                known = after.get(piece)
-                if known is None:
-                    if start < size - 1:
-                        break  # no piece ends like this
-                    known = after[piece] = {}  # a character without a piece, spelled in bytes
-                if known is not False and back[start]:
-                    before = back[start][1]
-                    fits = known.get(before)
-                    if fits or fits is None and self._learn(before, piece):
-                        found = (first + start, piece)
-                        break
-            back.append(found)
+            found = self._last_piece(window, size, back)
+            back.append(found and (first + found[0], found[1]))
             if size >= 4 * reach:
                 live = {first + at for at in range(size - reach + 1, size + 1) if back[at]}
                 while len(live) > 1:
@@ -137,12 +159,54 @@ class PieceModel:
             start, piece = back[last]
             pieces.append(piece)
             last = start - first
-        return [i for piece in reversed(pieces) for i in (
-            [self.ids[piece]] if piece in self.ids else [self.bytes[value] for value in piece.encode()])]
+        return [i for piece in reversed(pieces) for i in self._spelled(piece)]
+
+    def _spelled(self, piece: str) -> list[int]:
+        return [self.ids[piece]] if piece in self.ids else [self.bytes[value] for value in piece.encode()]
+
+    def _remember(self, words: set[str]) -> None:
+        """Find the ids of these words, as far as they are short and new."""
+        known = self._words
+        new = sorted(word for word in words if word not in known and len(word) <= known.longest)
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            kept = {word: known[word] for word in words if word in known}
+            known.clear()
+            known.update(kept)
+        last = ""
+        back: list[tuple[int, str] | None] = [(0, "")]
+        ids = [b""]  # for each position, the ids up to there
+        for word in new:
+            same = 0
+            for a, b in zip(last, word, strict=False):
+                if a != b:
+                    break
+                same += 1
+            del back[same + 1:], ids[same + 1:]
+            for size in range(same + 1, len(word) + 1):
+                found = self._last_piece(word, size, back)
+                back.append(found)
+                ids.append(ids[found[0]] + self._packed[found[1]] if found else b"")
+            known[word], last = ids[-1], word
+
+    def _words_of(self, text: str) -> list[str]:
+        """The text in words.  No piece crosses from one word into the next, so paths meet there."""
+        return self.chunks.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers.  No piece crosses from one word into the next, so paths meet there."""
-        return b"".join(map(self._words.__getitem__, self.chunks.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
+        """Ids of a text as 32-bit integers."""
+        return b"".join(map(self._words.__getitem__, self._words_of(text)))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``encode`` for many texts, whose new words are searched together, some ``TOGETHER`` characters at a time."""
+        split, size = [], 0
+        for text in chain(texts, [None]):
+            if split and (text is None or size + len(text) > TOGETHER):
+                self._remember(set(chain.from_iterable(split)))
+                yield from (b"".join(map(self._words.__getitem__, words)) for words in split)
+                split, size = [], 0
+            if text is not None:
+                split.append(self._words_of(text))
+                size += len(text)
 
     def decode(self, encoded: pa.ListArray) -> list[str | None]:
         """The texts that these lists of ids encode, without the space put before each; NULL stays NULL."""
@@ -187,7 +251,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> pa.Array:
         model = piece_model(model_path)
-        flat = [model.encode(text.as_py() or "") for text in batch.column("text")]
+        flat = list(model.encode_all(text.as_py() or "" for text in batch.column("text")))
         ends = np.cumsum([0, *map(len, flat)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(flat))]))
 

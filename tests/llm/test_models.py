@@ -6,6 +6,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -14,7 +15,7 @@ from featurelake.llm.language import detect_languages, fit_trigrams, visible
 from featurelake.llm.mixture import leaf_budgets, mix_sources, take_mixture
 from featurelake.llm.queries import piece_model_path
 from featurelake.llm.secrets import scan_secrets, secret_candidates
-from featurelake.llm.sentencepiece import decode_texts, encode_texts, piece_model
+from featurelake.llm.sentencepiece import PieceModel, decode_texts, encode_texts, piece_model
 from featurelake.llm.url_reputation import filter_urls
 from tests.llm.rows import documents, prose, texts
 
@@ -30,6 +31,20 @@ def test_ids_equal_those_of_the_model_and_decode_to_the_text(spark):
         assert row.decoded == (row.text or "")
 
 
+@needs_model
+def test_new_words_are_searched_from_where_they_differ(monkeypatch):
+    """Made-up words with a long common beginning."""
+    model, searched = PieceModel(piece_model_path()), []
+    search = model._last_piece
+    monkeypatch.setattr(model, "_last_piece", lambda *at: searched.append(at) or search(*at))
+    words = [f"unbreakably{end}" for end in ("", "a", "b", "é", "st")]
+    texts = [" ".join(words), "", words[0], "x" * 500]
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model_path())
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in model.encode_all(texts[:3])] == [library.encode(text) for text in texts[:3]]
+    assert len(searched) == len("\u2581unbreakably") + len("abést")
+    assert np.frombuffer(next(model.encode_all(texts[3:])), np.int32).tolist() == library.encode(texts[3])
+
+
 @needs_model
 def test_ids_leave_the_stream_before_the_text_ends():
     model, read = piece_model(piece_model_path()), []
