@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featurelake.config import Run
 from featurelake.operators.merge import GOLD_COLUMNS, VIEW_COLUMNS, gold_projection, upsert
 from featurelake.plans import jobs, refine
-from featurelake.sinks.tables import Lakehouse
+from featurelake.sinks.tables import Lakehouse, materialize
 from tests.rows import bronze, feature
 
 T1 = Run("r1", datetime(2026, 2, 1, tzinfo=timezone.utc))
@@ -218,3 +218,15 @@ def test_replaced_versions_go_after_the_retention(spark, tmp_path):
     assert spark.table(gold).where("city = 'd'").count() == 1 and spark.table(gold).count() == 50
     folder = f"{lake.root.removeprefix('file:')}/{gold.replace('.', '/')}"
     assert len(os.listdir(folder)) == 3
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    rows = materialize(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    assert not shuffled() - before
+    assert rows.count() == 10
